@@ -86,9 +86,14 @@ def clip(c: Column, lo: float | None = None, hi: float | None = None) -> Column:
 
 
 def round_even(c: Column, places: int) -> Column:
-    """Round half to even at ``places`` decimals."""
+    """Round half to even at ``places`` decimals.
+
+    The scaled value is first cleared of binary noise below 1e-6, so a value
+    that is a decimal half (a mean of 0.8455 stored as 0.84549999...) is
+    treated as the half it is.
+    """
     scale = float(10 ** places)
-    return F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)
+    return F.rint(F.round(c.cast("double") * F.lit(scale), 6)) / F.lit(scale)
 
 
 def safe_div(num: Column, den: Column) -> Column:
