@@ -1,0 +1,160 @@
+"""Shortest-path searches run inside tasks against a broadcast road graph.
+
+Used when the road graph is under a checked size: the static graph (node
+factors, adjacency with lengths) is broadcast once, searches are distributed
+by (snapshot, origin), and each group runs one Dijkstra from its origin until
+all of its destinations are settled. Per-snapshot node scores are derived in
+the task from the snapshot's network congestion and incident count with the
+same arithmetic and rounding as the Spark expressions, so edge costs equal
+those of the edge-cost table. Larger graphs use the frontier rounds of
+``roadpulse.operators.graph.shortest_paths`` instead.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from roadpulse.workers import ship_by_value
+
+COST_SCALE = 1_000_000_000
+MAX_BROADCAST_ARCS = 4_000_000
+
+
+def spark_round(v: float, places: int) -> float:
+    """Spark's ``round`` on a double: half up on the shortest decimal form."""
+    return float(Decimal(repr(float(v))).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def round_even(v: float, places: int) -> float:
+    """The library's half-to-even rounding (see ``functions.columns.round_even``)."""
+    scale = float(10 ** places)
+    return float(np.rint(spark_round(v * scale, 6))) / scale
+
+
+def node_scores(x, incidents, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and incident penalties of all nodes at one snapshot."""
+    xv = 0.5 if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
+    xc = min(max(xv, 0.0), 1.0)
+    scores = np.array([round_even(min(max(xc * f, 0.0), 1.0), 3) for f in factors])
+    inc = 0 if incidents is None or (isinstance(incidents, float) and math.isnan(incidents)) else int(incidents)
+    if inc > 0:
+        pen = np.where(scores > 0.7, 0.3 * min(inc, 2) / 2.0, 0.0)
+    else:
+        pen = np.zeros(len(scores))
+    return scores, pen
+
+
+def graph_payload(nodes: DataFrame, edges: DataFrame) -> dict:
+    """Static graph as plain arrays (collected only after a size check by the caller)."""
+    nd = nodes.select("node_id", "node_factor").orderBy("node_id").toPandas()
+    ed = edges.select("node_a", "node_b", "length_km").toPandas()
+    index = {int(n): i for i, n in enumerate(nd["node_id"])}
+    adj = [[] for _ in range(len(nd))]
+    for a, b, length in ed.itertuples(index=False):
+        ia, ib = index[int(a)], index[int(b)]
+        adj[ia].append((ib, float(length)))
+        adj[ib].append((ia, float(length)))
+    longest = float(ed["length_km"].max()) if len(ed) else 1.0
+    return {"ids": nd["node_id"].astype("int64").to_numpy(), "factors": nd["node_factor"].to_numpy(dtype=float),
+            "index": index, "adj": adj, "longest": longest}
+
+
+def edge_cost(sa, sb, pa, pb, length, longest):
+    return 0.6 * (sa + sb) / 2 + 0.3 * length / longest + 0.1 * (pa + pb) / 2
+
+
+def dijkstra(g: dict, origin: int, targets: set[int], scores, pens):
+    """Least (scaled cost, hops, path) labels from ``origin`` until all targets are settled."""
+    adj = g["adj"]
+    longest = g["longest"]
+    best = {origin: (0, 0, (origin,))}
+    done = set()
+    heap = [(0, 0, (origin,), origin)]
+    left = set(targets)
+    while heap and left:
+        c, h, path, u = heapq.heappop(heap)
+        if u in done:
+            continue
+        done.add(u)
+        left.discard(u)
+        for v, length in adj[u]:
+            if v in done:
+                continue
+            w = edge_cost(scores[u], scores[v], pens[u], pens[v], length, longest)
+            lab = (c + int(math.floor(w * COST_SCALE + 0.5)), h + 1, path + (v,))
+            old = best.get(v)
+            if old is None or lab < old:
+                best[v] = lab
+                heapq.heappush(heap, (*lab, v))
+    return {t: best[t] for t in targets if t in best and t in done}
+
+
+def search_paths(searches: DataFrame, g: dict, partitions: int) -> DataFrame:
+    """Paths for ``searches`` (snapshot_minute, origin, destination, x, incidents)."""
+    spark = searches.sparkSession
+    bc = spark.sparkContext.broadcast(g)
+
+    def run(batches):
+        gr = bc.value
+        idx, ids = gr["index"], gr["ids"]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for (snap, origin), grp in pdf.groupby(["snapshot_minute", "origin"], sort=False):
+                first = grp.iloc[0]
+                scores, pens = node_scores(first["x"], first["incidents"], gr["factors"])
+                targets = {idx[int(d)] for d in grp["destination"] if int(d) in idx}
+                if int(origin) not in idx:
+                    continue
+                found = dijkstra(gr, idx[int(origin)], targets, scores, pens)
+                for t, (c, h, path) in found.items():
+                    out.append((snap, int(origin), int(ids[t]), [int(ids[p]) for p in path], h))
+            if out:
+                yield pd.DataFrame(out, columns=["snapshot_minute", "origin", "destination", "path", "hops"])
+
+    schema = "snapshot_minute timestamp, origin long, destination long, path array<long>, hops int"
+    return searches.repartition(partitions, "snapshot_minute", "origin").mapInPandas(run, schema)
+
+
+def isochrone_search(origins: DataFrame, g: dict, speeds: dict, max_minutes: float, partitions: int) -> DataFrame:
+    """Bounded free-flow Dijkstra from each origin; nodes within ``max_minutes``."""
+    spark = origins.sparkSession
+    bc = spark.sparkContext.broadcast((g, speeds))
+
+    def run(batches):
+        gr, sp = bc.value
+        idx, ids, adj = gr["index"], gr["ids"], gr["adj"]
+        for pdf in batches:
+            out = []
+            for o in pdf["origin_node"]:
+                if int(o) not in idx:
+                    continue
+                s = idx[int(o)]
+                dist = {s: 0.0}
+                heap = [(0.0, s)]
+                done = set()
+                while heap:
+                    d, u = heapq.heappop(heap)
+                    if u in done:
+                        continue
+                    done.add(u)
+                    out.append((int(o), int(ids[u]), d))
+                    for v, length in adj[u]:
+                        key = (min(ids[u], ids[v]), max(ids[u], ids[v]))
+                        nd = d + length / sp[key] * 60.0
+                        if nd <= max_minutes and (v not in dist or nd < dist[v]):
+                            dist[v] = nd
+                            heapq.heappush(heap, (nd, v))
+            if out:
+                yield pd.DataFrame(out, columns=["origin_node", "node_id", "minutes"])
+
+    return origins.repartition(partitions, "origin_node").mapInPandas(
+        run, "origin_node long, node_id long, minutes double")
+
+ship_by_value(__name__)

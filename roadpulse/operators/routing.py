@@ -225,24 +225,42 @@ def edge_costs(edges: DataFrame, scores: DataFrame) -> DataFrame:
 # Paths
 
 
-def least_cost_paths(routable: DataFrame, costs: DataFrame, edges: DataFrame,
-                     positions: DataFrame) -> DataFrame:
+def least_cost_paths(routable: DataFrame, costs: DataFrame, edges: DataFrame, nodes: DataFrame,
+                     fused: DataFrame) -> DataFrame:
     """Cheapest path per request at its snapshot (``routable``: request_id,
     snapshot_minute, origin_node, destination_node).
 
-    Searches run once per distinct (snapshot, origin, destination); requests
-    join back to them. The straight-line bound 0.3 x km / longest edge is an
-    admissible lower bound of cost, used only to prune.
+    Searches run once per distinct (snapshot, origin, destination) and
+    requests join back to them. When the road graph has at most
+    ``MAX_BROADCAST_ARCS`` arcs (checked with a count), its static structure
+    is broadcast and each (snapshot, origin) group runs one Dijkstra in a task;
+    beyond that, frontier rounds of joins over the edge-cost table are used,
+    pruned by the admissible straight-line bound 0.3 x km / longest edge.
+    Path costs are then summed from the edge-cost table in path order.
     """
+    from roadpulse.operators import local_search
+    spark = routable.sparkSession
     searches = routable.select("snapshot_minute", F.col("origin_node").alias("origin"),
                                F.col("destination_node").alias("destination")).distinct()
+    searches = searches.join(fused.select(F.col("minute").alias("snapshot_minute"),
+                                          F.col("congestion_index").alias("x"),
+                                          F.col("incident_count").alias("incidents")), "snapshot_minute", "left")
     searches = cut_lineage(searches, "searches")
-    longest = edges.agg(F.max("length_km")).first()[0] or 1.0
-    arcs = directed(costs.select("snapshot_minute", "node_a", "node_b", "cost"), "snapshot_minute", "cost")
-    found = shortest_paths(searches, arcs, ["snapshot_minute", "origin", "destination"],
-                           positions=positions, cost_per_km=0.3 / longest)
-    found = found.where(F.col("node") == F.col("destination"))
-    # Exact float cost: sum the legs' costs in path order.
+    arcs_count = 2 * edges.count()
+    parts = max(1, spark.sparkContext.defaultParallelism * 2)
+    if arcs_count <= local_search.MAX_BROADCAST_ARCS:
+        found = local_search.search_paths(searches, local_search.graph_payload(nodes, edges), parts)
+    else:
+        positions = nodes.select(F.col("node_id").alias("node"), F.col("latitude").alias("lat"),
+                                 F.col("longitude").alias("lon"))
+        longest = edges.agg(F.max("length_km")).first()[0] or 1.0
+        arcs = directed(costs.select("snapshot_minute", "node_a", "node_b", "cost"), "snapshot_minute", "cost")
+        found = shortest_paths(searches.select("snapshot_minute", "origin", "destination"), arcs,
+                               ["snapshot_minute", "origin", "destination"],
+                               positions=positions, cost_per_km=0.3 / longest)
+        found = found.where(F.col("node") == F.col("destination")).select(
+            "snapshot_minute", "origin", "destination", "path", "hops")
+    found = cut_lineage(found, "paths_found")
     legs = found.select("snapshot_minute", "origin", "destination",
                         F.posexplode(F.arrays_zip(F.slice("path", 1, F.size("path") - 1),
                                                   F.slice("path", 2, F.size("path")))).alias("_i", "_leg"))
@@ -345,10 +363,23 @@ def route_report(requests: DataFrame, resolved: DataFrame, snapshots: DataFrame,
         F.when(ok, level_route(overall)).alias("overall_label"))
 
 
-def isochrones(origins: DataFrame, edges: DataFrame, speeds: DataFrame, max_minutes: float = 10.0) -> DataFrame:
-    """Nodes reachable from each origin within ``max_minutes`` at free-flow speed."""
+def isochrones(origins: DataFrame, edges: DataFrame, speeds: DataFrame, nodes: DataFrame,
+               max_minutes: float = 10.0) -> DataFrame:
+    """Nodes reachable from each origin within ``max_minutes`` at free-flow speed.
+
+    Small graphs (checked arc count) are searched in tasks against a broadcast
+    graph; larger ones by bounded frontier rounds.
+    """
+    from roadpulse.operators import local_search
+    spark = origins.sparkSession
     e = edges.select("node_a", "node_b", "length_km").join(speeds.select("node_a", "node_b", "free_flow_kmh"),
                                                            ["node_a", "node_b"])
+    if 2 * edges.count() <= local_search.MAX_BROADCAST_ARCS:
+        g = local_search.graph_payload(nodes, edges)
+        sp = {(int(a), int(b)): float(f) for a, b, f in
+              e.select("node_a", "node_b", "free_flow_kmh").toPandas().itertuples(index=False)}
+        parts = max(1, spark.sparkContext.defaultParallelism * 2)
+        return local_search.isochrone_search(origins, g, sp, max_minutes, parts)
     e = e.withColumn("cost", F.col("length_km") / F.col("free_flow_kmh") * 60.0)
     arcs = directed(e, "cost")
     found = shortest_paths(origins.select(F.col("origin_node").alias("origin"), F.col("origin_node")),

@@ -78,10 +78,9 @@ def _routable(spark: SparkSession, data_dir: str) -> DataFrame:
 def least_cost_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheapest path per routable request at its snapshot."""
     def build():
-        positions = load(spark, data_dir, "road_nodes").select(
-            F.col("node_id").alias("node"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
         return routing.least_cost_paths(_routable(spark, data_dir), edge_costs(spark, data_dir),
-                                        _edges(spark, data_dir), positions)
+                                        _edges(spark, data_dir), load(spark, data_dir, "road_nodes"),
+                                        network_congestion(spark, data_dir))
     return stage(spark, data_dir, "least_cost_paths", build)
 
 
@@ -112,4 +111,5 @@ def travel_time_isochrones(spark: SparkSession, data_dir: str, max_minutes: floa
     """Nodes within a free-flow travel-time budget of each requested origin."""
     origins = (request_resolution(spark, data_dir).where(F.col("status") == "ok")
                .select("origin_node").distinct())
-    return routing.isochrones(origins, _edges(spark, data_dir), edge_free_flow_speeds(spark, data_dir), max_minutes)
+    return routing.isochrones(origins, _edges(spark, data_dir), edge_free_flow_speeds(spark, data_dir),
+                              load(spark, data_dir, "road_nodes"), max_minutes)
