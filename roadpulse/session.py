@@ -65,6 +65,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; one under the output root when none is set.
+
+    Iterative MLlib fits (boosted trees) checkpoint their running predictions
+    every few rounds so that long boosting runs keep a short lineage.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return current
+    path = f"{output_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
     """Materialise ``df`` in shared storage and return a frame reading it back.
 
