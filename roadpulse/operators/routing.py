@@ -8,6 +8,8 @@ run once per distinct (snapshot, origin, destination).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,6 +184,17 @@ def edge_free_flow_speeds(edges: DataFrame, flow_rows: DataFrame, k: int = 5,
 # Scores and costs
 
 
+def _snapshot_state(fused: DataFrame) -> DataFrame:
+    return fused.select(F.col("minute").alias("snapshot_minute"), "congestion_index", "incident_count")
+
+
+def _score_columns(df: DataFrame) -> DataFrame:
+    """score and penalty from congestion_index, incident_count and node_factor columns."""
+    x = F.coalesce(F.col("congestion_index"), F.lit(0.5))
+    df = df.withColumn("score", round_even(clip(clip(x, 0.0, 1.0) * F.col("node_factor"), 0.0, 1.0), 3))
+    return df.withColumn("penalty", penalty(F.col("score"), F.col("incident_count")))
+
+
 def node_scores(snapshots: DataFrame, nodes: DataFrame, fused: DataFrame) -> DataFrame:
     """Network congestion of each snapshot spread to every node by its factor.
 
@@ -189,16 +202,21 @@ def node_scores(snapshots: DataFrame, nodes: DataFrame, fused: DataFrame) -> Dat
     side is one row per distinct requested minute - bounded by the minutes of
     the series - and is broadcast to the node table.
     """
-    snap = snapshots.select("snapshot_minute").distinct().join(
-        fused.select(F.col("minute").alias("snapshot_minute"), "congestion_index", "incident_count"),
-        "snapshot_minute", "left")
-    grid = nodes.select("node_id", "node_factor").crossJoin(F.broadcast(snap))
-    x = F.coalesce(F.col("congestion_index"), F.lit(0.5))
-    score = round_even(clip(clip(x, 0.0, 1.0) * F.col("node_factor"), 0.0, 1.0), 3)
-    grid = grid.withColumn("score", score)
-    return grid.select("snapshot_minute", "node_id", "score",
-                       penalty(F.col("score"), F.col("incident_count")).alias("penalty"),
-                       F.lit("observed").alias("source"))
+    snap = snapshots.select("snapshot_minute").distinct().join(_snapshot_state(fused), "snapshot_minute", "left")
+    grid = _score_columns(nodes.select("node_id", "node_factor").crossJoin(F.broadcast(snap)))
+    return grid.select("snapshot_minute", "node_id", "score", "penalty", F.lit("observed").alias("source"))
+
+
+def pair_scores(pairs: DataFrame, nodes: DataFrame, fused: DataFrame) -> DataFrame:
+    """score and penalty for the given (snapshot_minute, node_id) pairs only.
+
+    Same values as ``node_scores`` for those pairs, without building the whole
+    snapshots x nodes table: routes only need the nodes they pass through.
+    """
+    p = pairs.select("snapshot_minute", "node_id").distinct()
+    p = p.join(nodes.select("node_id", "node_factor"), "node_id").join(
+        _snapshot_state(fused), "snapshot_minute", "left")
+    return _score_columns(p).select("snapshot_minute", "node_id", "score", "penalty")
 
 
 def penalty(score, incidents):
@@ -207,6 +225,20 @@ def penalty(score, incidents):
                   0.3 * F.least(incidents, F.lit(2)) / 2.0).otherwise(F.lit(0.0))
 
 
+def cost_expr(sa, sb, pa, pb, length, longest):
+    """0.6 x mean end-node score + 0.3 x relative length + 0.1 x mean end-node penalty."""
+    return 0.6 * (sa + sb) / 2 + 0.3 * length / longest + 0.1 * (pa + pb) / 2
+
+
+def _with_end_scores(e: DataFrame, scores: DataFrame) -> DataFrame:
+    """Join node_a's and node_b's score and penalty at each row's snapshot."""
+    sa = scores.select("snapshot_minute", F.col("node_id").alias("node_a"), F.col("score").alias("_sa"),
+                       F.col("penalty").alias("_pa"))
+    sb = scores.select("snapshot_minute", F.col("node_id").alias("node_b"), F.col("score").alias("_sb"),
+                       F.col("penalty").alias("_pb"))
+    return e.join(sa, ["snapshot_minute", "node_a"]).join(sb, ["snapshot_minute", "node_b"])
+
+
 def edge_costs(edges: DataFrame, scores: DataFrame) -> DataFrame:
     """Cost of each edge at each snapshot from end-node scores, relative length and penalties."""
     longest = edges.agg(F.max("length_km").alias("_L"))
@@ -216,17 +248,32 @@ def edge_costs(edges: DataFrame, scores: DataFrame) -> DataFrame:
     sb = scores.select("snapshot_minute", F.col("node_id").alias("node_b"), F.col("score").alias("_sb"),
                        F.col("penalty").alias("_pb"))
     c = e.join(sa, "node_a").join(sb, ["snapshot_minute", "node_b"])
-    cost = (0.6 * (F.col("_sa") + F.col("_sb")) / 2 + 0.3 * F.col("length_km") / F.col("_L")
-            + 0.1 * (F.col("_pa") + F.col("_pb")) / 2)
+    cost = cost_expr(F.col("_sa"), F.col("_sb"), F.col("_pa"), F.col("_pb"), F.col("length_km"), F.col("_L"))
     return c.select("snapshot_minute", "node_a", "node_b", cost.alias("cost"))
 
 
+def leg_costs(legs: DataFrame, edges: DataFrame, nodes: DataFrame, fused: DataFrame) -> DataFrame:
+    """The edge cost of each (snapshot_minute, node_a, node_b) leg row, equal to its ``edge_costs`` value.
+
+    Scores are looked up for the legs' own end nodes only, so answering a
+    request table never builds the snapshots x edges table.
+    """
+    longest = edges.agg(F.max("length_km").alias("_L"))
+    e = legs.join(edges.select("node_a", "node_b", "length_km"), ["node_a", "node_b"]).crossJoin(
+        F.broadcast(longest))
+    ends = legs.select("snapshot_minute", F.col("node_a").alias("node_id")).unionByName(
+        legs.select("snapshot_minute", F.col("node_b").alias("node_id")))
+    c = _with_end_scores(e, pair_scores(ends, nodes, fused))
+    cost = cost_expr(F.col("_sa"), F.col("_sb"), F.col("_pa"), F.col("_pb"), F.col("length_km"), F.col("_L"))
+    return c.withColumn("cost", cost).drop("_sa", "_sb", "_pa", "_pb", "length_km", "_L")
+
+
 # ---------------------------------------------------------------------------
 # Paths
 
 
-def least_cost_paths(routable: DataFrame, costs: DataFrame, edges: DataFrame, nodes: DataFrame,
-                     fused: DataFrame) -> DataFrame:
+def least_cost_paths(routable: DataFrame, costs: DataFrame | Callable[[], DataFrame], edges: DataFrame,
+                     nodes: DataFrame, fused: DataFrame) -> DataFrame:
     """Cheapest path per request at its snapshot (``routable``: request_id,
     snapshot_minute, origin_node, destination_node).
 
@@ -236,7 +283,9 @@ def least_cost_paths(routable: DataFrame, costs: DataFrame, edges: DataFrame, no
     is broadcast and each (snapshot, origin) group runs one Dijkstra in a task;
     beyond that, frontier rounds of joins over the edge-cost table are used,
     pruned by the admissible straight-line bound 0.3 x km / longest edge.
-    Path costs are then summed from the edge-cost table in path order.
+    ``costs`` (the edge-cost table, or a function building it) is only read
+    on that path. Path costs are summed in path order from the costs of the
+    legs used, computed from the legs' own end-node scores.
     """
     from roadpulse.operators import local_search
     spark = routable.sparkSession
@@ -254,7 +303,8 @@ def least_cost_paths(routable: DataFrame, costs: DataFrame, edges: DataFrame, no
         positions = nodes.select(F.col("node_id").alias("node"), F.col("latitude").alias("lat"),
                                  F.col("longitude").alias("lon"))
         longest = edges.agg(F.max("length_km")).first()[0] or 1.0
-        arcs = directed(costs.select("snapshot_minute", "node_a", "node_b", "cost"), "snapshot_minute", "cost")
+        table = costs() if callable(costs) else costs
+        arcs = directed(table.select("snapshot_minute", "node_a", "node_b", "cost"), "snapshot_minute", "cost")
         found = shortest_paths(searches.select("snapshot_minute", "origin", "destination"), arcs,
                                ["snapshot_minute", "origin", "destination"],
                                positions=positions, cost_per_km=0.3 / longest)
@@ -266,7 +316,7 @@ def least_cost_paths(routable: DataFrame, costs: DataFrame, edges: DataFrame, no
                                                   F.slice("path", 2, F.size("path")))).alias("_i", "_leg"))
     legs = legs.select("snapshot_minute", "origin", "destination", "_i",
                        F.least("_leg.0", "_leg.1").alias("node_a"), F.greatest("_leg.0", "_leg.1").alias("node_b"))
-    legs = legs.join(costs, ["snapshot_minute", "node_a", "node_b"])
+    legs = leg_costs(legs, edges, nodes, fused)
     exact = legs.groupBy("snapshot_minute", "origin", "destination").agg(
         F.aggregate(F.transform(F.sort_array(F.collect_list(F.struct("_i", "cost"))), lambda x: x["cost"]),
                     F.lit(0.0), lambda acc, x: acc + x).alias("exact_cost"))
@@ -291,8 +341,13 @@ def path_legs(paths: DataFrame) -> DataFrame:
     return p.select("request_id", "snapshot_minute", "leg", F.col("_uv.0").alias("u"), F.col("_uv.1").alias("v"))
 
 
-def leg_details(paths: DataFrame, edges: DataFrame, speeds: DataFrame, scores: DataFrame) -> DataFrame:
+def leg_details(paths: DataFrame, edges: DataFrame, speeds: DataFrame, nodes: DataFrame,
+                fused: DataFrame) -> DataFrame:
+    """Each path leg with length, free-flow speed, end-node scores and expected minutes."""
     legs = path_legs(paths).withColumns({"node_a": F.least("u", "v"), "node_b": F.greatest("u", "v")})
+    ends = legs.select("snapshot_minute", F.col("u").alias("node_id")).unionByName(
+        legs.select("snapshot_minute", F.col("v").alias("node_id")))
+    scores = pair_scores(ends, nodes, fused)
     legs = legs.join(edges.select("node_a", "node_b", "length_km"), ["node_a", "node_b"])
     legs = legs.join(speeds.select("node_a", "node_b", "free_flow_kmh"), ["node_a", "node_b"])
     su = scores.select("snapshot_minute", F.col("node_id").alias("u"), F.col("score").alias("_su"))

@@ -78,7 +78,7 @@ def _routable(spark: SparkSession, data_dir: str) -> DataFrame:
 def least_cost_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheapest path per routable request at its snapshot."""
     def build():
-        return routing.least_cost_paths(_routable(spark, data_dir), edge_costs(spark, data_dir),
+        return routing.least_cost_paths(_routable(spark, data_dir), lambda: edge_costs(spark, data_dir),
                                         _edges(spark, data_dir), load(spark, data_dir, "road_nodes"),
                                         network_congestion(spark, data_dir))
     return stage(spark, data_dir, "least_cost_paths", build)
@@ -87,7 +87,7 @@ def least_cost_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(spark, data_dir, "route_legs", lambda: routing.leg_details(
         least_cost_paths(spark, data_dir), _edges(spark, data_dir), edge_free_flow_speeds(spark, data_dir),
-        node_congestion_scores(spark, data_dir)))
+        load(spark, data_dir, "road_nodes"), network_congestion(spark, data_dir)))
 
 
 def route_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
