@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import clip, color_route, haversine_km, level_route, round_even
 from roadpulse.operators.graph import directed, shortest_paths
-from roadpulse.session import cut_lineage
+from roadpulse.session import broadcast_if_small, cut_lineage
 
 # ---------------------------------------------------------------------------
 # Requests
@@ -200,10 +200,11 @@ def node_scores(snapshots: DataFrame, nodes: DataFrame, fused: DataFrame) -> Dat
 
     The output has one row per (snapshot, node) by definition. The snapshot
     side is one row per distinct requested minute - bounded by the minutes of
-    the series - and is broadcast to the node table.
+    the series - and is broadcast to the node table when a count shows it
+    within the broadcast limit.
     """
     snap = snapshots.select("snapshot_minute").distinct().join(_snapshot_state(fused), "snapshot_minute", "left")
-    grid = _score_columns(nodes.select("node_id", "node_factor").crossJoin(F.broadcast(snap)))
+    grid = _score_columns(nodes.select("node_id", "node_factor").crossJoin(broadcast_if_small(snap)))
     return grid.select("snapshot_minute", "node_id", "score", "penalty", F.lit("observed").alias("source"))
 
 
