@@ -29,6 +29,10 @@ def _iou(a: str, b: str):
     return F.try_divide(inter, area_a + area_b - inter)
 
 
+# Frames per chunk when looking up each frame's successor.
+FRAME_CHUNK = 10_000
+
+
 def link_tracks(detections: DataFrame, min_iou: float = 0.3, min_confidence: float = 0.40,
                 cell_px: float = 256.0, max_rounds: int = 64) -> DataFrame:
     """Untracked vehicle boxes with a linked ``track_id`` (the first box's detection id)."""
@@ -36,13 +40,26 @@ def link_tracks(detections: DataFrame, min_iou: float = 0.3, min_confidence: flo
              .dropDuplicates(["detection_id"])
              .select("detection_id", "camera_id", "frame", "frame_time", "confidence",
                      "x1", "y1", "x2", "y2"))
+    # Overlapping boxes have centres closer than the larger box's width (and
+    # height), so with cells at least as large as the largest box every
+    # overlapping pair sits in the same or a neighbouring cell.
+    largest = boxes.agg(F.max(F.greatest(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")))).first()[0]
+    cell = max(cell_px, float(largest or 0.0) + 1.0)
     boxes = boxes.withColumns({
-        "_gx": F.floor((F.col("x1") + F.col("x2")) / 2 / cell_px),
-        "_gy": F.floor((F.col("y1") + F.col("y2")) / 2 / cell_px),
+        "_gx": F.floor((F.col("x1") + F.col("x2")) / 2 / cell),
+        "_gy": F.floor((F.col("y1") + F.col("y2")) / 2 / cell),
     })
-    frames = boxes.select("camera_id", "frame").distinct()
-    nxt = frames.withColumn("next_frame", F.lead("frame").over(
-        Window.partitionBy("camera_id").orderBy("frame"))).where(F.col("next_frame").isNotNull())
+    # Next frame with boxes per camera: a lead within chunks of frame numbers,
+    # the chunk's last frame taking the first frame of the camera's next chunk,
+    # so one busy camera's frames are spread over many tasks.
+    frames = boxes.select("camera_id", "frame").distinct().withColumn(
+        "_fc", F.floor(F.col("frame") / FRAME_CHUNK))
+    firsts = frames.groupBy("camera_id", "_fc").agg(F.min("frame").alias("_first"))
+    firsts = firsts.withColumn("_carry", F.lead("_first").over(Window.partitionBy("camera_id").orderBy("_fc")))
+    nxt = frames.withColumn("next_frame", F.lead("frame").over(Window.partitionBy("camera_id", "_fc").orderBy("frame")))
+    nxt = nxt.join(firsts.select("camera_id", "_fc", "_carry"), ["camera_id", "_fc"]).select(
+        "camera_id", "frame", F.coalesce(F.col("next_frame"), F.col("_carry")).alias("next_frame"))
+    nxt = nxt.where(F.col("next_frame").isNotNull())
 
     a = boxes.join(nxt, ["camera_id", "frame"]).select(
         "camera_id", "next_frame", F.col("detection_id").alias("a_id"),
