@@ -62,6 +62,11 @@ def segment_delay_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return reports.segment_delay_ranking(segment_rows(spark, data_dir), k)
 
 
+def segment_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel on each road segment by hour of day, from the cleaned segment-flow table."""
+    return reports.segment_hour_profile(segment_flow_clean(spark, data_dir))
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and devices per congestion level of the cleaned camera and sensor tables."""
     return audits.dataset_profile(camera_clean(spark, data_dir), sensor_clean(spark, data_dir))
