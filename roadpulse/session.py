@@ -117,6 +117,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` in one file-system rename (atomic for a folder on HDFS)."""
+    jvm = spark.sparkContext._jvm
+    hsrc, hdst = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    fs = hsrc.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.rename(hsrc, hdst))
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging copies only)."""
     jvm = spark.sparkContext._jvm
