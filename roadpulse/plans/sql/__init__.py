@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each file is named for the job it states and runs over the raw tables
 registered as views under their own names, with the session time zone UTC.

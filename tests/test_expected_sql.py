@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows the SQL states (sf0.01 and the odd tables)."""
+"""Each job with expected-result SQL returns exactly the rows the SQL states (sf0.01 and the odd tables)."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def job(name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     folder = data_dir(scale)
     got = job(name)(spark, folder).toPandas()
     want = duckdb_result(oracle_queries()[name], folder)
