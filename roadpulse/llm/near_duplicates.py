@@ -162,14 +162,45 @@ def least_overlap(size: Column) -> Column:
     return F.ceil(size * PERCENT / 100)
 
 
-def overlapping(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose rows overlap enough for a link."""
-    left = rows.select(F.col("key").alias("a"), F.col("n_shingles").alias("size_a"), F.col("grams").alias("grams_a"))
-    right = rows.select(F.col("key").alias("b"), F.col("n_shingles").alias("size_b"), F.col("grams").alias("grams_b"))
-    overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("overlap", overlap)
-            .where(100 * F.col("overlap") >= PERCENT * (F.col("size_a") + F.col("size_b") - F.col("overlap")))
-            .select("a", "b"))
+def named_side(table: DataFrame, side: str, shared: tuple[str, ...] = ()) -> DataFrame:
+    return table.select(*(F.col(x).alias(x if x in shared else f"{x}_{side}") for x in table.columns))
+
+
+def suffices(overlap: Column) -> Column:
+    """Whether an overlap of this size links two rows."""
+    return 100 * overlap >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - overlap)
+
+
+def compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs ``key_a, key_b`` with both rows and their ``overlap``."""
+    return (pairs.join(named_side(rows, "a"), "key_a").join(named_side(rows, "b"), "key_b")
+            .withColumn("overlap", F.size(F.array_intersect("grams_a", "grams_b"))))
+
+
+def links_of(pairs: DataFrame) -> DataFrame:
+    return pairs.where(suffices(F.col("overlap"))).select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+
+
+def pairs_around_hubs(members: DataFrame) -> DataFrame:
+    """Pairs of rows that were compared with the same hub, are not connected yet, and could still link.
+
+    What two rows share lies in the hub or outside it. If the hub's part suffices for a link, though one of the
+    rows has none to the hub, the other is smaller than the hub. Else both have
+    a shingle outside the hub in common, and one of their rarest. Neither case pairs up the copies of one original.
+    """
+    sides = [named_side(members, side, ("hub",)) for side in "ab"]
+    apart = F.col("component_a") != F.col("component_b")
+    inside = (sides[0].where("not linked_a").join(sides[1].where("n_shingles_b < hub_size_b"), "hub")
+              .where(apart & suffices(F.least("overlap_a", "overlap_b"))))
+    outside = members.withColumn("gram", F.explode("outside")).drop("outside")
+    mixed = (outside.groupBy("hub", "gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("hub", "gram"))
+    outside = outside.join(mixed, ["hub", "gram"])
+    sides = [named_side(outside, side, ("hub", "gram")) for side in "ab"]
+    outside = (sides[0].join(sides[1], ["hub", "gram"]).where("key_a < key_b")
+               .where(apart & suffices(F.least("shared_a", "shared_b"))))
+    both = [x.select(F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b")) for x in (inside, outside)]
+    return both[0].unionByName(both[1]).distinct()
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -181,33 +212,29 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     and is a group of its own, named by its own id. Rows that repeat an id are rows like any other.
 
     Equal sets are one class from the start. Of the classes that share a rare shingle, each is first
-    compared with the smallest of them. Only if that leaves more than one group around a
-    shingle, members of different groups are compared with one another; classes already
-    connected need no comparison. So large groups of copies take one comparison a member.
+    compared with a hub: the one with the fewest shingles of its own, most likely the original. Only
+    pairs that this leaves open are compared as well. So a large group of copies takes about one comparison a member.
     """
     all_rows = cut_lineage(sparse_rows(docs), "sparse-rows")
     rows = all_rows.where("grams is not null").select("key", "n_shingles", "grams").dropDuplicates(["key"])
-    prefix = F.slice("grams", 1, (F.size("grams") - least_overlap(F.col("n_shingles")) + 1).cast("int"))
-    index = cut_lineage(rows.select("key", "n_shingles", F.explode(prefix).alias("gram")), "prefixes")
-    alike = (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * PERCENT)
-    side = {x: index.select("gram", F.col("key").alias(x), F.col("n_shingles").alias(f"size_{x}")) for x in "ab"}
-
-    first = (index.groupBy("gram").agg(F.min(F.struct("key", "n_shingles")).alias("low"), F.max("key").alias("high"))
-             .where("low.key < high").select("gram", F.col("low.key").alias("b"), F.col("low.n_shingles").alias("size_b")))
-    pairs = side["a"].join(first, "gram").where(F.col("a") != F.col("b")).where(alike).select("a", "b").distinct()
-    links = cut_lineage(overlapping(pairs, rows), "links")
+    need = least_overlap(F.col("n_shingles"))
+    prefix = F.slice("grams", 1, (F.size("grams") - need + 1).cast("int"))
+    index = cut_lineage(rows.select("key", (F.col("n_shingles") - F.size("grams")).alias("own"), F.explode(prefix).alias("gram")), "prefixes")
+    hubs = (index.groupBy("gram").agg(F.min(F.struct("own", "key")).alias("hub"), F.min("key").alias("low"), F.max("key").alias("high"))
+            .where("low < high").select("gram", F.col("hub.key").alias("key_b")))
+    pairs = index.join(hubs, "gram").where("key != key_b").select(F.col("key").alias("key_a"), "key_b").distinct()
+
+    beyond = F.array_except("grams_a", "grams_b")
+    least = F.greatest(F.lit(1), F.ceil(F.col("n_shingles_a") * PERCENT / 100) - F.col("overlap"))
+    members = cut_lineage(compared(pairs, rows).select(
+        F.col("key_b").alias("hub"), F.col("n_shingles_b").alias("hub_size"), F.col("key_a").alias("key"),
+        F.col("n_shingles_a").alias("n_shingles"), F.size("grams_a").alias("shared"), "overlap",
+        suffices(F.col("overlap")).alias("linked"),
+        F.slice(beyond, 1, F.greatest(F.lit(0), F.size(beyond) - least + 1).cast("int")).alias("outside")), "compared")
+    links = members.where("linked").select(F.col("key").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(links)
-
-    grouped = index.join(groups, index.key == groups.node, "left").select(
-        "gram", "key", "n_shingles", F.coalesce("component", "key").alias("component"))
-    mixed = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.min("key").alias("done")).where("low < high").select("gram", "done")
-    open_rows = cut_lineage(grouped.join(mixed, "gram").where("key != done"), "open-rows")
-    sides = [open_rows.select("gram", F.col("key").alias(x), F.col("n_shingles").alias(f"size_{x}"),
-                              F.col("component").alias(f"component_{x}")) for x in "ab"]
-    rest = (sides[0].join(sides[1], "gram").where("a < b and component_a != component_b").where(alike)
-            .select("a", "b").distinct())
-    groups = connected_components(links.unionByName(overlapping(rest, rows)))
+    members = members.join(groups, members.key == groups.node, "left").withColumn("component", F.coalesce("component", "key")).drop("node")
+    groups = connected_components(links.unionByName(links_of(compared(pairs_around_hubs(members), rows))))
 
     ids = all_rows.groupBy("key").agg(F.min("doc_id").alias("lowest")).join(groups, F.col("key") == F.col("node"), "left")
     ids = ids.select("key", "lowest", F.coalesce("component", "key").alias("component"))
