@@ -25,8 +25,9 @@ from roadpulse.session import cut_lineage
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-# A shingle is told by 58 bits; six more rank it by how many documents have it.
-GRAM_BITS = 58
+# A shingle is told by 50 bits, of which at least ten name its block; higher bits rank it by how many documents have it.
+GRAM_BITS = 50
+ENTRY_BYTES = 5
 
 ENTRIES = ("block long, batch long, grams binary, owners binary, "
            "doc_ids array<long>, sizes array<long>, keys array<long>")
@@ -78,7 +79,7 @@ def _matrix_entries(batches: Iterator[pa.RecordBatch], block_bits: int) -> Itera
             grams, owners = grams[first[owners]], owners[first[owners]]
             inside = GRAM_BITS - block_bits
             blocks, starts = np.unique(grams >> np.uint64(inside), return_index=True)
-            packed = (grams & np.uint64((1 << inside) - 1)).view(np.uint8).reshape(-1, 8)[:, :6]
+            packed = (grams & np.uint64((1 << inside) - 1)).view(np.uint8).reshape(-1, 8)[:, :ENTRY_BYTES]
             ends = [*starts[1:], len(grams)]
             count = len(blocks)
             yield pa.record_batch([
@@ -101,9 +102,9 @@ def _shared_columns(table: pa.Table, block_bits: int) -> pa.Table:
     table = table.filter(pc.is_valid(table.column("grams")))
     if not len(table):
         return about
-    packed = [np.frombuffer(x, dtype=np.uint8).reshape(-1, 6) for x in table.column("grams").to_pylist()]
+    packed = [np.frombuffer(x, dtype=np.uint8).reshape(-1, ENTRY_BYTES) for x in table.column("grams").to_pylist()]
     wide = np.zeros((sum(map(len, packed)), 8), dtype=np.uint8)
-    wide[:, :6] = np.concatenate(packed)
+    wide[:, :ENTRY_BYTES] = np.concatenate(packed)
     grams = wide.view(np.uint64).ravel()
     owners = np.concatenate([np.frombuffer(x, dtype=np.uint16) for x in table.column("owners").to_pylist()])
     order = np.argsort(grams)
