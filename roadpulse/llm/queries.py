@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.decontamination import covered, find_benchmark_text
+from roadpulse.llm.language_model import score_texts
 from roadpulse.llm.mixing import sample_to_targets
 from roadpulse.llm.near_duplicates import near_duplicate_components
 from roadpulse.llm.quality import score_quality, train_quality
@@ -68,3 +69,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of half the corpus's tokens that lifts small sources, languages and topics."""
     return sample_to_targets(raw(spark, data_dir, "documents"), ["doc_id", "source", "lang"])
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a model of the corpus without the held-out fifth."""
+    docs = raw(spark, data_dir, "documents")
+    training = docs.where(~F.coalesce(fold("doc_id") == 1, F.lit(False)))
+    return score_texts(docs, training).withColumn("held_out", F.coalesce(fold("doc_id") == 1, F.lit(False)))
