@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.decontamination import covered, find_benchmark_text
+from roadpulse.llm.fertility import judge_fertility
+from roadpulse.llm.html_text import extract_main_text
 from roadpulse.llm.language_model import score_texts
 from roadpulse.llm.mixing import sample_to_targets
 from roadpulse.llm.near_duplicates import near_duplicate_components
+from roadpulse.llm.passages import remove_repeated_passages
 from roadpulse.llm.quality import score_quality, train_quality
 from roadpulse.llm.secrets import RANDOM, find_secrets, labelled_strings, train_ratios
+from roadpulse.llm.url_filter import judge_urls
 from roadpulse.sources.tables import raw
 
 # A document is contaminated if benchmark windows cover a twentieth of its words.
@@ -21,6 +25,13 @@ CONTAMINATED_PART = 20
 # Score from which on a document counts as good.
 GOOD_QUALITY = 0.3
 FOLDS = 5
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def fold(doc_id: str) -> Column:
@@ -76,3 +87,24 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = raw(spark, data_dir, "documents")
     training = docs.where(~F.coalesce(fold("doc_id") == 1, F.lit(False)))
     return score_texts(docs, training).withColumn("held_out", F.coalesce(fold("doc_id") == 1, F.lit(False)))
+
+
+def tokenizer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts of words and repeats, how a public vocabulary cuts it up, and whether it is kept."""
+    return judge_fertility(raw(spark, data_dir, "documents"), ["doc_id"])
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: whether its URL is allowed, and by which rule."""
+    return judge_urls(raw(spark, data_dir, "pages"), URL_RULES, ["page_id"])
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the main text of its HTML."""
+    return extract_main_text(raw(spark, data_dir, "pages"), ["page_id", "url"])
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words repeat an earlier passage, and a digest of the others."""
+    kept = remove_repeated_passages(raw(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
