@@ -15,7 +15,7 @@ WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text hashed at a time; a longer single text is hashed whole.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 CHUNK_TEXTS = 1 << 16
 
 
@@ -50,7 +50,7 @@ def hash_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), bounds
     begins = np.cumsum(lengths) - lengths
-    within = np.arange(int(lengths.sum())) - np.repeat(begins, lengths)
+    within = np.arange(int(lengths.sum()), dtype=np.int32) - np.repeat(begins.astype(np.int32), lengths)
     powers = np.cumprod(np.full(int(lengths.max()), BASE, dtype=np.uint64))
     codes = BYTE_CODES[data[inside[1:]]] * powers[within]
     return mix(np.add.reduceat(codes, begins)), bounds
