@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import clip, color_route, haversine_km, level_route, round_even
@@ -21,6 +21,11 @@ from roadpulse.session import broadcast_if_small, cut_lineage
 # Requests
 
 
+def trimmed(name: str) -> Column:
+    """Text without any white space at its ends, tabs and line ends included."""
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+
+
 def resolve_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     """Typed place names to node ids, with a status for requests that cannot be routed.
 
@@ -34,7 +39,7 @@ def resolve_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     o = names.select(F.col("_name").alias("_oname"), F.col("_n").alias("_on"), F.col("_node").alias("_onode"))
     d = names.select(F.col("_name").alias("_dname"), F.col("_n").alias("_dn"), F.col("_node").alias("_dnode"))
     r = requests.select("request_id", "requested_time",
-                        F.lower(F.trim("origin")).alias("_oname"), F.lower(F.trim("destination")).alias("_dname"))
+                        F.lower(trimmed("origin")).alias("_oname"), F.lower(trimmed("destination")).alias("_dname"))
     r = r.join(o, "_oname", "left").join(d, "_dname", "left")
     status = (F.when(F.col("_on").isNull(), "unknown_origin")
               .when(F.col("_dn").isNull(), "unknown_destination")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.session import ensure_utc, output_root
+from roadpulse.session import ensure_utc, input_state, output_root
 from roadpulse.sources.tables import raw
 
 _written: dict[tuple, str] = {}
@@ -27,22 +28,23 @@ def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def stage(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame],
-          partition_by: list[str] | None = None) -> DataFrame:
-    """Write the stage ``name`` once per session and input, then read it back.
+          partition_by: list[str] | None = None, version: str = "") -> DataFrame:
+    """Write the step ``name`` to a folder of its own and read it back.
 
-    Later jobs of the same session reuse the stored table, so shared steps
-    (cleaning, fusion) run once per pipeline run instead of once per report.
+    Steps that several jobs share run once per session as long as the input folder is unchanged; once rows
+    land, or ``version`` (of a saved model, say) differs, the step is built anew. No folder is ever
+    written twice, so other sessions and earlier results keep the files they read.
     """
     ensure_utc(spark)
-    path = table_dir(spark, data_dir, name)
-    key = (id(spark), output_root(spark), data_dir.rstrip("/"), name)
+    key = (spark.sparkContext.applicationId, output_root(spark), data_dir.rstrip("/"), input_state(spark, data_dir), name, version)
     if key not in _written:
-        writer = build().write.mode("overwrite")
+        path = f"{table_dir(spark, data_dir, 'steps')}/{name}-{uuid.uuid4().hex}"
+        writer = build().write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         _written[key] = path
-    return spark.read.parquet(path)
+    return spark.read.parquet(_written[key])
 
 
 def forget_stages() -> None:

@@ -100,7 +100,7 @@ def forecast_ingest(spark: SparkSession, data_dir: str, hours: int = 24) -> Data
 def event_calendar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert calendar loads into the events table, the latest load of each event winning."""
     merged = merge_calendar_loads(load(spark, data_dir, "planned_events"))
-    return upsert_latest(merged, table_dir(spark, data_dir, "events_table"), "event_id", ["loaded_at"])
+    return upsert_latest(merged, table_dir(spark, data_dir, "events_table"), "event_id", ["loaded_at", "loads"])
 
 
 def camera_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +152,7 @@ def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("sensor_id").alias("device_id"), F.lit("sensor").alias("source"), "timestamp",
         F.col("msg_id").alias("tiebreak"), F.col("speed_kmh").alias("speed"),
         F.col("flow_veh_per_hr").cast("double").alias("volume"))
-    batch = audits.latest_state(cams.unionByName(sens))
-    return audits.merge_device_state(batch, table_dir(spark, data_dir, "device_state"))
+    return audits.merge_device_state(cams.unionByName(sens), table_dir(spark, data_dir, "device_state"))
 
 
 def publish_topics(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None) -> DataFrame:

@@ -18,11 +18,19 @@ from roadpulse.plans.congestion import network_congestion, node_congestion
 from roadpulse.plans.routing import node_congestion_scores, normalised_adjacency
 from roadpulse.operators.routing import penalty
 from roadpulse.functions.columns import clip, round_even
-from roadpulse.session import path_exists
+from roadpulse.session import latest_version, publish_version
 
 
-def _model_dir(spark, data_dir, name):
-    return table_dir(spark, data_dir, f"models/{name}")
+def _save(spark, data_dir, name, write) -> str:
+    return publish_version(spark, table_dir(spark, data_dir, f"models/{name}"), write)
+
+
+def _saved(spark, data_dir, name) -> str | None:
+    return latest_version(spark, table_dir(spark, data_dir, f"models/{name}"))
+
+
+def _save_json(spark, data_dir, name, doc) -> None:
+    _save(spark, data_dir, name, lambda path: models.save_json(spark, path, doc))
 
 
 # Feature table and split ------------------------------------------------------
@@ -40,7 +48,7 @@ def congestion_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str, train_fraction: float = 0.8) -> DataFrame:
     """Train and validation minutes of the feature table, in time order."""
-    return stage(spark, data_dir, f"feature_split_{int(train_fraction * 1000)}", lambda: features.chronological_split(
+    return stage(spark, data_dir, f"feature_split_{train_fraction!r}", lambda: features.chronological_split(
         congestion_feature_table(spark, data_dir).select("minute"), "minute", train_fraction))
 
 
@@ -50,20 +58,17 @@ def boosted_congestion_training(spark: SparkSession, data_dir: str) -> DataFrame
     """Fit boosted trees on train minutes, save model and encoding, write metrics JSON."""
     model, metrics = models.fit_boosted(congestion_feature_table(spark, data_dir),
                                         chronological_split(spark, data_dir))
-    model.write().overwrite().save(_model_dir(spark, data_dir, "boosted"))
-    _category_codes(spark, data_dir).write.mode("overwrite").parquet(
-        _model_dir(spark, data_dir, "boosted_categories"))
+    _save(spark, data_dir, "boosted_categories", _category_codes(spark, data_dir).write.parquet)
+    _save(spark, data_dir, "boosted", lambda path: model.write().save(path))
     rows = metrics.collect()
-    models.save_json(spark, _model_dir(spark, data_dir, "boosted_metrics"),
-                     {f"{r['split']}_{r['metric']}": r["value"] for r in rows})
+    _save_json(spark, data_dir, "boosted_metrics", {f"{r['split']}_{r['metric']}": r["value"] for r in rows})
     return spark.createDataFrame(rows, metrics.schema)
 
 
 def _boosted_model(spark, data_dir) -> PipelineModel:
-    path = _model_dir(spark, data_dir, "boosted")
-    if not path_exists(spark, path):
+    if not _saved(spark, data_dir, "boosted"):
         boosted_congestion_training(spark, data_dir)
-    return PipelineModel.load(path)
+    return PipelineModel.load(_saved(spark, data_dir, "boosted"))
 
 
 def boosted_congestion_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +77,17 @@ def boosted_congestion_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     split = chronological_split(spark, data_dir)
     table, chosen = models.tune_boosted(feats, split)
     train = models.with_split(feats, split).where(~F.col("_is_val"))
-    models.boosted_pipeline(**chosen).fit(train).write().overwrite().save(
-        _model_dir(spark, data_dir, "boosted_tuned"))
+    tuned = models.boosted_pipeline(**chosen).fit(train)
+    _save(spark, data_dir, "boosted_tuned", lambda path: tuned.write().save(path))
     return table
 
 
 def congestion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every feature-table minute with the saved boosted model."""
+    """Score every fused minute with the saved boosted model and the category codes saved with it."""
+    model = _boosted_model(spark, data_dir)
+    codes = spark.read.parquet(_saved(spark, data_dir, "boosted_categories"))
     return stage(spark, data_dir, "boosted_scores", lambda: models.score_boosted(
-        _boosted_model(spark, data_dir), congestion_feature_table(spark, data_dir)))
+        model, features.congestion_features(network_congestion(spark, data_dir), codes)), version=_saved(spark, data_dir, "boosted"))
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,26 +176,25 @@ def graph_forecaster_training(spark: SparkSession, data_dir: str) -> DataFrame:
     state, history = graphnet.train_graph_forecaster(_series_x(spark, data_dir), _cutoff_us(spark, data_dir))
     hist = spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, val_mae double, "
                                           "learning_rate double")
-    hist.write.mode("overwrite").parquet(_model_dir(spark, data_dir, "graph_loss_history"))
-    spark.createDataFrame(graphnet.state_to_rows(state), "name string, shape array<int>, values array<double>") \
-        .write.mode("overwrite").parquet(_model_dir(spark, data_dir, "graph_weights"))
-    models.save_json(spark, _model_dir(spark, data_dir, "graph_config"), state["config"])
-    return spark.read.parquet(_model_dir(spark, data_dir, "graph_loss_history"))
+    weights = spark.createDataFrame(graphnet.state_to_rows(state), "name string, shape array<int>, values array<double>")
+    _save_json(spark, data_dir, "graph_config", state["config"])
+    _save(spark, data_dir, "graph_weights", weights.write.parquet)
+    return spark.read.parquet(_save(spark, data_dir, "graph_loss_history", hist.write.parquet))
 
 
 def _graph_state(spark, data_dir) -> dict:
-    path = _model_dir(spark, data_dir, "graph_weights")
-    if not path_exists(spark, path):
+    if not _saved(spark, data_dir, "graph_weights"):
         graph_forecaster_training(spark, data_dir)
-    rows = spark.read.parquet(path).collect()
-    config = spark.read.text(_model_dir(spark, data_dir, "graph_config")).first()[0]
+    rows = spark.read.parquet(_saved(spark, data_dir, "graph_weights")).collect()
+    config = spark.read.text(_saved(spark, data_dir, "graph_config")).first()[0]
     return graphnet.rows_to_state(rows, config)
 
 
 def graph_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-minute congestion per node and minute from the saved graph forecaster."""
+    state = _graph_state(spark, data_dir)
     return stage(spark, data_dir, "graph_scores", lambda: graphnet.score_graph_forecaster(
-        _series_x(spark, data_dir), _graph_state(spark, data_dir)))
+        _series_x(spark, data_dir), state), version=_saved(spark, data_dir, "graph_weights"))
 
 
 def graph_convolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +208,7 @@ def propagated_feature_forecast(spark: SparkSession, data_dir: str) -> DataFrame
         inputs = models.propagated_inputs(node_series(spark, data_dir), normalised_adjacency(spark, data_dir))
         split = _node_split(spark, data_dir)
         model = models.fit_propagated(inputs, split)
-        model.write().overwrite().save(_model_dir(spark, data_dir, "propagated"))
+        _save(spark, data_dir, "propagated", lambda path: model.write().save(path))
         return models.score_propagated(model, inputs, split)
     return stage(spark, data_dir, "propagated_scores", build)
 
@@ -227,12 +233,12 @@ def ensemble_node_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _available_forecasts(spark, data_dir, include: tuple[str, ...] = ("boosted", "graph")) -> DataFrame:
     rows = _validation(spark, data_dir).select("model_name", "node_id", "minute", "actual", "predicted")
-    if "boosted" in include and path_exists(spark, _model_dir(spark, data_dir, "boosted")):
+    if "boosted" in include and _saved(spark, data_dir, "boosted"):
         b = congestion_scoring(spark, data_dir).join(
             chronological_split(spark, data_dir).where(F.col("split") == "validation"), "minute")
         rows = rows.unionByName(b.select(F.lit("boosted").alias("model_name"),
                                          F.lit(None).cast("long").alias("node_id"), "minute", "actual", "predicted"))
-    if "graph" in include and path_exists(spark, _model_dir(spark, data_dir, "graph_weights")):
+    if "graph" in include and _saved(spark, data_dir, "graph_weights"):
         cutoff = _cutoff_us(spark, data_dir)
         gr = graph_forecast_scoring(spark, data_dir).where(F.unix_micros("minute") >= F.lit(cutoff))
         rows = rows.unionByName(gr.select("model_name", "node_id", "minute", "actual", "predicted"))
@@ -245,12 +251,10 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str,
     rows = _available_forecasts(spark, data_dir, include).cache()
     metrics = evaluation.metric_rows(rows).collect()
     for name in sorted({r["model_name"] for r in metrics}):
-        models.save_json(spark, _model_dir(spark, data_dir, f"evaluation/{name}/metrics"),
-                         {r["metric"]: r["value"] for r in metrics if r["model_name"] == name})
-    evaluation.confusion_matrix(rows).write.mode("overwrite").partitionBy("model_name").parquet(
-        _model_dir(spark, data_dir, "evaluation/confusion_matrix"))
-    evaluation.residual_histogram(rows).write.mode("overwrite").partitionBy("model_name").parquet(
-        _model_dir(spark, data_dir, "evaluation/residual_histogram"))
+        _save_json(spark, data_dir, f"evaluation/{name}/metrics",
+                   {r["metric"]: r["value"] for r in metrics if r["model_name"] == name})
+    for name, table in (("confusion_matrix", evaluation.confusion_matrix(rows)), ("residual_histogram", evaluation.residual_histogram(rows))):
+        _save(spark, data_dir, f"evaluation/{name}", table.write.partitionBy("model_name").parquet)
     rows.unpersist()
     return spark.createDataFrame(metrics, "model_name string, metric string, value double")
 

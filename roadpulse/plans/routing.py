@@ -9,6 +9,7 @@ from roadpulse.operators import graph, routing
 from roadpulse.plans.common import load, stage, table_dir
 from roadpulse.plans.congestion import network_congestion
 from roadpulse.plans.feeds import segment_rows
+from roadpulse.session import publish_version
 
 
 def road_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def route_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
             nearest_snapshot(spark, data_dir), least_cost_paths(spark, data_dir), _legs(spark, data_dir),
             routing.route_travel_time(_legs(spark, data_dir)), load(spark, data_dir, "road_nodes"))
     out = stage(spark, data_dir, "route_suggestions", build)
-    out.write.mode("overwrite").json(table_dir(spark, data_dir, "route_suggestions_json"))
+    publish_version(spark, table_dir(spark, data_dir, "route_suggestions_json"), out.write.json)
     return out
 
 

@@ -10,7 +10,9 @@ table written under the output root.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +65,6 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
-
-
 def checkpoint_dir(spark: SparkSession) -> str | None:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
@@ -125,13 +123,39 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging copies only)."""
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest published version of the table or model at ``path``; None if there is none."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    if not fs.exists(hpath):
+        return None
+    names = [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+    versions = [name for name in names if name.startswith("v-")]
+    return f"{path}/{max(versions)}" if versions else None
+
+
+def publish_version(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Write a new version of a table or model beside the older ones and publish it by one rename.
+
+    Readers keep the files they began with, and a failed write leaves the last version in place.
+    """
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write(f"{path}/_{name}")
+    rename_path(spark, f"{path}/_{name}", f"{path}/v-{name}")
+    return f"{path}/v-{name}"
+
+
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Sizes and times of a folder's tables; differs once rows have landed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    for entry in fs.listStatus(hpath):
+        size = fs.getContentSummary(entry.getPath()).getLength() if entry.isDirectory() else entry.getLen()
+        entries.append((entry.getPath().getName(), size, entry.getModificationTime()))
+    return tuple(sorted(entries))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# No feed has numbers beyond this, nor do timestamps reach it in milliseconds.
+LARGEST = 1e15
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses as a JSON object (``json_object_keys`` is null otherwise)."""
-    return F.json_object_keys(text).isNotNull()
+    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$")
 
 
 def string_struct(*names: str) -> T.StructType:
@@ -23,13 +27,14 @@ def string_struct(*names: str) -> T.StructType:
 
 
 def num(text: Column) -> Column:
-    """Text to double; null when absent or not numeric."""
-    return text.try_cast("double")
+    """Text to double; null when absent, not numeric or not finite."""
+    value = text.try_cast("double")
+    return F.when(F.abs(value) < LARGEST, value)
 
 
 def bad_number(text: Column) -> Column:
-    """Present but not numeric."""
-    return text.isNotNull() & text.try_cast("double").isNull()
+    """Present but not a finite number."""
+    return text.isNotNull() & num(text).isNull()
 
 
 def bad_bool(text: Column) -> Column:
@@ -37,5 +42,5 @@ def bad_bool(text: Column) -> Column:
 
 
 def iso_time(text: Column) -> Column:
-    """ISO-8601 text with ``Z``, a numeric offset or no zone (taken as UTC)."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text with ``Z``, a numeric offset or no zone (taken as UTC); null without a date."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(text))

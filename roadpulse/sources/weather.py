@@ -66,7 +66,7 @@ def parse_weather_current(responses: DataFrame, registry: DataFrame) -> tuple[Da
         "response_id", F.when(~F.col("_ok"), "invalid_json").otherwise("missing_current").alias("reason"))
     cur = b["current"]
     offset = F.coalesce(num(b["utc_offset_seconds"]), F.lit(0.0))
-    code = F.coalesce(num(cur["weather_code"]), F.lit(0.0)).cast("int")
+    code = F.coalesce(num(cur["weather_code"]), F.lit(0.0)).try_cast("int")
     vis_m = num(cur["visibility"])
     ok = p.where(F.col("_ok") & b["current"].isNotNull()).select(
         "response_id", "zone_id",
@@ -117,5 +117,5 @@ def parse_weather_forecast(responses: DataFrame, hours: int = 24) -> DataFrame:
         elem("precipitation", 0.0).alias("precipitation_mm"),
         elem("visibility", 10000.0).alias("visibility_m"),
         elem("wind_speed_10m", 0.0).alias("wind_speed_kmh"),
-        elem("weather_code", 0.0).cast("int").alias("weather_code"),
+        elem("weather_code", 0.0).try_cast("int").alias("weather_code"),
     )
