@@ -29,6 +29,10 @@ def features(text: bytes | None) -> list[float]:
             sum(map(bytes.isupper, words)) / count]
 
 
+def feature_matrix(rows: list[list[float]]) -> np.ndarray:
+    return np.array(rows, dtype=float).reshape(len(rows), len(features(None)))
+
+
 def train_quality(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     """Fits the classifier to ``labels`` (``doc_id, quality``) on the ``text`` of ``docs``.
 
@@ -40,10 +44,10 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     sample = from_texts(rows, lambda texts: {"features": [features(x) for x in texts]}, "features array<double>", ["label"])
     sample = sample.toPandas()
-    return train(np.array(sample["features"].tolist(), dtype=float).reshape(len(sample), -1), sample["label"].to_numpy(dtype=float))
+    return train(feature_matrix(sample["features"].tolist()), sample["label"].to_numpy(dtype=float))
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, keep: list[str]) -> DataFrame:
     """The columns ``keep`` and ``score``: how likely label 1 is, 0 to 1, for each row; null texts count as empty."""
-    return from_texts(docs, lambda texts: {"score": model.score(np.array([features(x) for x in texts]).reshape(len(texts), -1))},
+    return from_texts(docs, lambda texts: {"score": model.score(feature_matrix([features(x) for x in texts]))},
                       "score double", keep)
