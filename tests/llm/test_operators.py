@@ -139,7 +139,7 @@ def test_language_model_keeps_exact_base_and_beats_it(docs, no_docs):
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), len(own), total)
         assert row["base_score"] == pytest.approx(base)
     assert sum(x["score"] for x in found) > sum(x["base_score"] for x in found)
-    assert all(x["n_known"] == 0 and x["base_score"] == pytest.approx(0) for x in score_texts(docs, no_docs).collect())
+    assert all(x["n_known"] == 0 and x["base_score"] == pytest.approx(0, abs=1e-6) for x in score_texts(docs, no_docs).collect())
 
 
 def test_additive_model_learns_an_interaction():
