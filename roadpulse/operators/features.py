@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import peak_flag, row_mean, weekday_utc
 from roadpulse.operators.series import fill_forward_backward
-from roadpulse.session import broadcast_if_small
 
 FEATURES = [
     "vehicle_count", "avg_speed", "occupancy", "sensor_flow", "incident_count", "flow_rate_veh_hr",
@@ -98,13 +97,11 @@ NODE_FEATURES = ["total_vehicles", "avg_speed", "congestion_index", "rainfall",
 def node_series(node_fused: DataFrame) -> DataFrame:
     """Complete (minute x node) grid of feature vectors and targets, gaps filled per node.
 
-    The minute side of the grid is the distinct minutes of the fused table,
-    bounded by the covered span; it is broadcast to the node list when a count
-    shows it within the broadcast limit.
+    The minutes of the grid are the distinct minutes of the fused table.
     """
     minutes = node_fused.select("minute").distinct()
     nodes = node_fused.select("node_id").distinct()
-    grid = nodes.crossJoin(broadcast_if_small(minutes))
+    grid = nodes.crossJoin(minutes)
     vals = node_fused.select(
         "node_id", "minute", F.col("total_vehicles").cast("double").alias("total_vehicles"),
         row_mean(F.col("avg_speed_camera"), F.col("avg_speed_sensor")).alias("avg_speed"),

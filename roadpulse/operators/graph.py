@@ -52,11 +52,11 @@ def normalised_adjacency(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return out.select("src", "dst", (F.col("w") / F.when(F.col("_row") == 0, 1.0).otherwise(F.col("_row"))).alias("weight"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component, by min-label propagation with pointer jumping."""
     adj = directed(edges.select("node_a", "node_b")).cache()
     labels = cut_lineage(nodes.select("node_id", F.col("node_id").alias("label")), "components")
-    for _ in range(max_rounds):
+    while True:
         nb = (adj.join(labels.withColumnRenamed("node_id", "dst"), "dst")
               .groupBy(F.col("src").alias("node_id")).agg(F.min("label").alias("_nb")))
         step = labels.join(nb, "node_id", "left").select(
@@ -70,8 +70,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = step
         if changed == 0:
             break
-    else:
-        raise RuntimeError("component labelling did not converge within the round limit")
     adj.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node_id", F.col("label").alias("component_id"), "component_size")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import clip, color_route, haversine_km, level_route, round_even
 from roadpulse.operators.graph import directed, shortest_paths
-from roadpulse.session import broadcast_if_small, cut_lineage
+from roadpulse.session import cut_lineage
 
 # ---------------------------------------------------------------------------
 # Requests
@@ -108,8 +108,7 @@ def _midpoint_cells(df: DataFrame, cell_deg: float) -> DataFrame:
 
 
 def edge_free_flow_speeds(edges: DataFrame, flow_rows: DataFrame, k: int = 5,
-                          cell_deg: float = 0.01, default_kmh: float = 30.0,
-                          max_doublings: int = 20) -> DataFrame:
+                          cell_deg: float = 0.01, default_kmh: float = 30.0) -> DataFrame:
     """Free-flow speed per edge: mean of the k flow rows nearest its midpoint.
 
     Exact k-nearest search on a grid: flow rows are first reduced to their
@@ -137,19 +136,15 @@ def edge_free_flow_speeds(edges: DataFrame, flow_rows: DataFrame, k: int = 5,
     settled = []
     pending = e
     cell = cell_deg
-    for step in range(max_doublings + 1):
-        if not any_rows:
-            break
-        last = step == max_doublings or cell >= 360.0
+    while any_rows:
+        # Cells this wide put the whole globe into the searched square.
+        last = cell >= 360.0
         s = _midpoint_cells(sites, cell).select(
             "_gx", "_gy", F.col("mid_lat").alias("s_lat"), F.col("mid_lon").alias("s_lon"), "_rows")
         q = _midpoint_cells(pending, cell)
         q = q.withColumn("_d", F.explode(F.array(*[F.struct(F.lit(dx).alias("x"), F.lit(dy).alias("y"))
                                                     for dx in (-1, 0, 1) for dy in (-1, 0, 1)])))
         q = q.withColumns({"_gx": F.col("_gx") + F.col("_d.x"), "_gy": F.col("_gy") + F.col("_d.y")}).drop("_d")
-        if last:
-            q = pending.withColumns({"_gx": F.lit(0).cast("long"), "_gy": F.lit(0).cast("long")})
-            s = s.withColumns({"_gx": F.lit(0).cast("long"), "_gy": F.lit(0).cast("long")})
         cand = q.join(s, ["_gx", "_gy"]).withColumn(
             "dist", haversine_km(F.col("mid_lat"), F.col("mid_lon"), F.col("s_lat"), F.col("s_lon")))
         cand = cand.select("node_a", "node_b", "mid_lat", "dist", F.explode("_rows").alias("_row"))
@@ -203,13 +198,10 @@ def _score_columns(df: DataFrame) -> DataFrame:
 def node_scores(snapshots: DataFrame, nodes: DataFrame, fused: DataFrame) -> DataFrame:
     """Network congestion of each snapshot spread to every node by its factor.
 
-    The output has one row per (snapshot, node) by definition. The snapshot
-    side is one row per distinct requested minute - bounded by the minutes of
-    the series - and is broadcast to the node table when a count shows it
-    within the broadcast limit.
+    The output has one row per (snapshot, node) by definition.
     """
     snap = snapshots.select("snapshot_minute").distinct().join(_snapshot_state(fused), "snapshot_minute", "left")
-    grid = _score_columns(nodes.select("node_id", "node_factor").crossJoin(broadcast_if_small(snap)))
+    grid = _score_columns(nodes.select("node_id", "node_factor").crossJoin(snap))
     return grid.select("snapshot_minute", "node_id", "score", "penalty", F.lit("observed").alias("source"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.session import cut_lineage
 
 # Series are cut into chunks of this many seconds of their first order column;
 # windows run per (series, chunk), so one long or busy series is spread over
@@ -73,7 +74,8 @@ def interpolate_linear(df: DataFrame, keys: list[str], order: list[str], cols: l
         local[f"_np{i}"] = F.last(at, ignorenulls=True).over(run_b)
         aggs += [F.max_by(F.struct(val.alias("v"), at.alias("p")), at).alias(f"_cl{i}"),
                  F.min_by(F.struct(val.alias("v"), at.alias("p")), at).alias(f"_cf{i}")]
-    out = out.withColumns(local)
+    # The rows and their per-chunk summary both read this step; written once, it is computed once.
+    out = cut_lineage(out.withColumns(local), "series")
     summary = out.groupBy(*ck).agg(*aggs)
     summary = summary.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -115,7 +117,7 @@ def fill_forward_backward(df: DataFrame, keys: list[str], order: list[str], cols
         return df
     ck = keys + ["_chunk"]
     fwd, run_f, run_b = _windows(ck, order)
-    out = _with_chunk(df, order).withColumn("_lpos", F.row_number().over(fwd))
+    out = cut_lineage(_with_chunk(df, order).withColumn("_lpos", F.row_number().over(fwd)), "series")
     aggs = []
     for i, c in enumerate(cols):
         at = F.when(F.col(c).isNotNull(), F.col("_lpos"))

@@ -15,14 +15,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "spark.roadpulse.output.dir"
 
-# Most rows a broadcast side may have when its size grows with the data (one
-# row per covered minute, say); a larger side is joined without the hint.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def build_session(app_name: str = "roadpulse", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -156,16 +151,3 @@ def input_state(spark: SparkSession, data_dir: str) -> tuple:
         size = fs.getContentSummary(entry.getPath()).getLength() if entry.isDirectory() else entry.getLen()
         entries.append((entry.getPath().getName(), size, entry.getModificationTime()))
     return tuple(sorted(entries))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when a count shows at most ``max_rows`` rows.
-
-    For join sides whose size follows the input (distinct minutes of a span,
-    requested snapshots): the bound is checked, not assumed. Beyond it the
-    join is left to the planner (shuffled, or a partitioned product).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
