@@ -1,9 +1,8 @@
-"""Road graph: edges, adjacency, components and iterative path search.
+"""Road graph: edges, adjacency and components.
 
-Iterative algorithms (components, shortest paths) run as rounds of joins over
-DataFrames. Each round's state is materialised with ``cut_lineage`` so the
-plan stays small, and rounds stop as soon as nothing changes; a round limit
-raises instead of returning a partial answer.
+Components are found in rounds of joins. Each round's state is materialised
+with ``cut_lineage`` so the plan stays small, and rounds stop as soon as
+nothing changes.
 """
 
 from __future__ import annotations
@@ -73,80 +72,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     adj.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node_id", F.col("label").alias("component_id"), "component_size")
-
-
-COST_SCALE = 1_000_000_000
-
-
-def shortest_paths(sources: DataFrame, arcs: DataFrame, key_cols: list[str], *,
-                   bound: float | None = None, positions: DataFrame | None = None,
-                   cost_per_km: float = 0.0, keep_paths: bool = True,
-                   max_rounds: int = 100_000) -> DataFrame:
-    """Least-cost paths from each source by frontier Bellman-Ford rounds.
-
-    ``sources``: one search per row, ``(*key_cols, origin)``; with pruning on
-    (``positions`` given) also ``destination``. ``arcs``: directed
-    ``(*arc_keys, src, dst, cost)``, where ``arc_keys`` are the ``key_cols``
-    present in ``arcs`` (e.g. the snapshot), so arcs are shared by all searches
-    of a snapshot. Labels compare as (cost scaled to integers, hops, node
-    path): costs equal within 1e-9 go to fewer hops, then to the smaller id
-    sequence. Only labels improved in a round are expanded in the next.
-
-    Pruning never changes results. ``bound`` drops labels above a fixed cost.
-    With ``positions`` (``node, lat, lon``) and ``cost_per_km`` (a lower bound
-    of cost per straight-line km), a label is dropped once its cost plus the
-    straight-line bound to the destination exceeds the best destination cost
-    found so far.
-
-    Returns ``(*key_cols, node, cost, hops, path)`` for every node reached.
-    """
-    arc_keys = [c for c in key_cols if c in arcs.columns]
-    arcs = arcs.select(*arc_keys, F.col("src").alias("node"), "dst",
-                       F.round(F.col("cost") * COST_SCALE).cast("long").alias("_ac"))
-    arcs = cut_lineage(arcs, "arcs")
-    path0 = F.array(F.col("origin")) if keep_paths else F.array().cast("array<bigint>")
-    state = sources.select(*key_cols, F.col("origin").alias("node"), F.lit(0).cast("long").alias("_c"),
-                           F.lit(0).alias("hops"), path0.alias("path"))
-    state = cut_lineage(state, "paths")
-    frontier = state
-    label = F.struct("_c", "hops", "path")
-    prune = positions is not None and "destination" in sources.columns
-    if prune:
-        pos = positions.select("node", "lat", "lon")
-        dest = (sources.select(*key_cols, "destination")
-                .join(pos.withColumnRenamed("node", "destination"), "destination")
-                .withColumnRenamed("lat", "_dlat").withColumnRenamed("lon", "_dlon"))
-        dest = cut_lineage(dest, "paths_dest")
-    bound_scaled = None if bound is None else int(round(bound * COST_SCALE))
-    for _ in range(max_rounds):
-        cand = frontier.join(arcs, [*arc_keys, "node"]).select(
-            *key_cols, F.col("dst").alias("node"), (F.col("_c") + F.col("_ac")).alias("_c"),
-            (F.col("hops") + 1).alias("hops"),
-            (F.concat("path", F.array(F.col("dst"))) if keep_paths else F.col("path")).alias("path"))
-        if bound_scaled is not None:
-            cand = cand.where(F.col("_c") <= bound_scaled)
-        if prune:
-            best = (state.join(dest.select(*key_cols, F.col("destination").alias("node")), [*key_cols, "node"])
-                    .select(*key_cols, F.col("_c").alias("_best")))
-            cand = (cand.join(pos, "node").join(dest.select(*key_cols, "_dlat", "_dlon"), key_cols)
-                    .join(best, key_cols, "left"))
-            lb = F.floor(haversine_km(F.col("lat"), F.col("lon"), F.col("_dlat"), F.col("_dlon"))
-                         * F.lit(cost_per_km * COST_SCALE * (1 - 1e-9))).cast("long")
-            cand = cand.where(F.col("_best").isNull() | (F.col("_c") + lb <= F.col("_best")))
-            cand = cand.select(*key_cols, "node", "_c", "hops", "path")
-        cand = cand.groupBy(*key_cols, "node").agg(F.min(label).alias("_l")).select(
-            *key_cols, "node", "_l._c", "_l.hops", "_l.path")
-        old = state.select(*key_cols, "node", label.alias("_old"))
-        improved = (cand.join(old, [*key_cols, "node"], "left")
-                    .where(F.col("_old").isNull() | (label < F.col("_old"))).drop("_old"))
-        improved = cut_lineage(improved, "paths_frontier")
-        if improved.limit(1).count() == 0:
-            break
-        state = cut_lineage(
-            state.join(improved.select(*key_cols, "node"), [*key_cols, "node"], "left_anti")
-            .unionByName(improved), "paths")
-        frontier = improved
-    else:
-        raise RuntimeError("path search did not converge within the round limit")
-    return state.select(*key_cols, "node", (F.col("_c") / F.lit(float(COST_SCALE))).alias("cost"),
-                        "hops", "path")

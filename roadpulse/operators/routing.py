@@ -8,14 +8,17 @@ run once per distinct (snapshot, origin, destination).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import clip, color_route, haversine_km, level_route, round_even
-from roadpulse.operators.graph import directed, shortest_paths
+from roadpulse.operators.graph import directed
+from roadpulse.operators.path_search import CELL_NODES, least_cost_labels
 from roadpulse.session import cut_lineage
+from roadpulse.workers import ship_by_value
 
 # ---------------------------------------------------------------------------
 # Requests
@@ -205,16 +208,27 @@ def node_scores(snapshots: DataFrame, nodes: DataFrame, fused: DataFrame) -> Dat
     return grid.select("snapshot_minute", "node_id", "score", "penalty", F.lit("observed").alias("source"))
 
 
-def pair_scores(pairs: DataFrame, nodes: DataFrame, fused: DataFrame) -> DataFrame:
-    """score and penalty for the given (snapshot_minute, node_id) pairs only.
+# Looks up ``score`` and ``penalty`` for rows of ``snapshot_minute, node_id``.
+ScoreLookup = Callable[[DataFrame], DataFrame]
 
-    Same values as ``node_scores`` for those pairs, without building the whole
-    snapshots x nodes table: routes only need the nodes they pass through.
+
+def observed_scores(nodes: DataFrame, fused: DataFrame) -> ScoreLookup:
+    """The values of ``node_scores``, worked out for the asked pairs only.
+
+    Routes need just the nodes they come by, not the whole snapshots x nodes table.
     """
-    p = pairs.select("snapshot_minute", "node_id").distinct()
-    p = p.join(nodes.select("node_id", "node_factor"), "node_id").join(
-        _snapshot_state(fused), "snapshot_minute", "left")
-    return _score_columns(p).select("snapshot_minute", "node_id", "score", "penalty")
+    def look_up(pairs: DataFrame) -> DataFrame:
+        p = pairs.select("snapshot_minute", "node_id").distinct()
+        p = p.join(nodes.select("node_id", "node_factor"), "node_id").join(
+            _snapshot_state(fused), "snapshot_minute", "left")
+        return _score_columns(p).select("snapshot_minute", "node_id", "score", "penalty")
+    return look_up
+
+
+def stored_scores(table: DataFrame) -> ScoreLookup:
+    """Scores from a table that has a row for each snapshot and node, such as blended forecasts."""
+    return lambda pairs: pairs.select("snapshot_minute", "node_id").distinct().join(
+        table.select("snapshot_minute", "node_id", "score", "penalty"), ["snapshot_minute", "node_id"])
 
 
 def penalty(score, incidents):
@@ -250,7 +264,7 @@ def edge_costs(edges: DataFrame, scores: DataFrame) -> DataFrame:
     return c.select("snapshot_minute", "node_a", "node_b", cost.alias("cost"))
 
 
-def leg_costs(legs: DataFrame, edges: DataFrame, nodes: DataFrame, fused: DataFrame) -> DataFrame:
+def leg_costs(legs: DataFrame, edges: DataFrame, scores: ScoreLookup) -> DataFrame:
     """The edge cost of each (snapshot_minute, node_a, node_b) leg row, equal to its ``edge_costs`` value.
 
     Scores are looked up for the legs' own end nodes only, so answering a
@@ -261,7 +275,7 @@ def leg_costs(legs: DataFrame, edges: DataFrame, nodes: DataFrame, fused: DataFr
         F.broadcast(longest))
     ends = legs.select("snapshot_minute", F.col("node_a").alias("node_id")).unionByName(
         legs.select("snapshot_minute", F.col("node_b").alias("node_id")))
-    c = _with_end_scores(e, pair_scores(ends, nodes, fused))
+    c = _with_end_scores(e, scores(ends))
     cost = cost_expr(F.col("_sa"), F.col("_sb"), F.col("_pa"), F.col("_pb"), F.col("length_km"), F.col("_L"))
     return c.withColumn("cost", cost).drop("_sa", "_sb", "_pa", "_pb", "length_km", "_L")
 
@@ -269,52 +283,37 @@ def leg_costs(legs: DataFrame, edges: DataFrame, nodes: DataFrame, fused: DataFr
 # ---------------------------------------------------------------------------
 # Paths
 
+# Searches add up whole numbers, so sums don't depend on their order.
+COST_UNITS = 10**9
+MINUTE_UNITS = 10**12
 
-def least_cost_paths(routable: DataFrame, costs: DataFrame | Callable[[], DataFrame], edges: DataFrame,
-                     nodes: DataFrame, fused: DataFrame) -> DataFrame:
+
+def least_cost_paths(routable: DataFrame, edges: DataFrame, nodes: DataFrame, scores: ScoreLookup,
+                     cell_nodes: int = CELL_NODES) -> DataFrame:
     """Cheapest path per request at its snapshot (``routable``: request_id,
     snapshot_minute, origin_node, destination_node).
 
     Searches run once per distinct (snapshot, origin, destination) and
-    requests join back to them. When the road graph has at most
-    ``MAX_BROADCAST_ARCS`` arcs (checked with a count), its static structure
-    is broadcast and each (snapshot, origin) group runs one Dijkstra in a task;
-    beyond that, frontier rounds of joins over the edge-cost table are used,
-    pruned by the admissible straight-line bound 0.3 x km / longest edge.
-    ``costs`` (the edge-cost table, or a function building it) is only read
-    on that path. Path costs are summed in path order from the costs of the
-    legs used, computed from the legs' own end-node scores.
+    requests join back to them. Costs equal within 1e-9 go to fewer hops, then
+    to the smaller node ids. Path costs are summed in path order from the
+    costs of the legs used.
     """
-    from roadpulse.operators import local_search
-    spark = routable.sparkSession
     searches = routable.select("snapshot_minute", F.col("origin_node").alias("origin"),
                                F.col("destination_node").alias("destination")).distinct()
-    searches = searches.join(fused.select(F.col("minute").alias("snapshot_minute"),
-                                          F.col("congestion_index").alias("x"),
-                                          F.col("incident_count").alias("incidents")), "snapshot_minute", "left")
-    searches = cut_lineage(searches, "searches")
-    arcs_count = 2 * edges.count()
-    parts = max(1, spark.sparkContext.defaultParallelism * 2)
-    if arcs_count <= local_search.MAX_BROADCAST_ARCS:
-        found = local_search.search_paths(searches, local_search.graph_payload(nodes, edges), parts)
-    else:
-        positions = nodes.select(F.col("node_id").alias("node"), F.col("latitude").alias("lat"),
-                                 F.col("longitude").alias("lon"))
-        longest = edges.agg(F.max("length_km")).first()[0] or 1.0
-        table = costs() if callable(costs) else costs
-        arcs = directed(table.select("snapshot_minute", "node_a", "node_b", "cost"), "snapshot_minute", "cost")
-        found = shortest_paths(searches.select("snapshot_minute", "origin", "destination"), arcs,
-                               ["snapshot_minute", "origin", "destination"],
-                               positions=positions, cost_per_km=0.3 / longest)
-        found = found.where(F.col("node") == F.col("destination")).select(
-            "snapshot_minute", "origin", "destination", "path", "hops")
+    longest = edges.agg(F.max("length_km")).first()[0]
+
+    def weigh(a: tuple, b: tuple, length: float) -> int:
+        return math.floor(cost_expr(a[0], b[0], a[1], b[1], length, longest) * COST_UNITS + 0.5)
+
+    arcs = directed(edges.withColumnRenamed("length_km", "value"), "value")
+    found = least_cost_labels(searches, arcs, nodes, weigh, scores, cell_nodes=cell_nodes)
     found = cut_lineage(found, "paths_found")
     legs = found.select("snapshot_minute", "origin", "destination",
                         F.posexplode(F.arrays_zip(F.slice("path", 1, F.size("path") - 1),
                                                   F.slice("path", 2, F.size("path")))).alias("_i", "_leg"))
     legs = legs.select("snapshot_minute", "origin", "destination", "_i",
                        F.least("_leg.0", "_leg.1").alias("node_a"), F.greatest("_leg.0", "_leg.1").alias("node_b"))
-    legs = leg_costs(legs, edges, nodes, fused)
+    legs = leg_costs(legs, edges, scores)
     exact = legs.groupBy("snapshot_minute", "origin", "destination").agg(
         F.aggregate(F.transform(F.sort_array(F.collect_list(F.struct("_i", "cost"))), lambda x: x["cost"]),
                     F.lit(0.0), lambda acc, x: acc + x).alias("exact_cost"))
@@ -339,17 +338,16 @@ def path_legs(paths: DataFrame) -> DataFrame:
     return p.select("request_id", "snapshot_minute", "leg", F.col("_uv.0").alias("u"), F.col("_uv.1").alias("v"))
 
 
-def leg_details(paths: DataFrame, edges: DataFrame, speeds: DataFrame, nodes: DataFrame,
-                fused: DataFrame) -> DataFrame:
+def leg_details(paths: DataFrame, edges: DataFrame, speeds: DataFrame, scores: ScoreLookup) -> DataFrame:
     """Each path leg with length, free-flow speed, end-node scores and expected minutes."""
     legs = path_legs(paths).withColumns({"node_a": F.least("u", "v"), "node_b": F.greatest("u", "v")})
     ends = legs.select("snapshot_minute", F.col("u").alias("node_id")).unionByName(
         legs.select("snapshot_minute", F.col("v").alias("node_id")))
-    scores = pair_scores(ends, nodes, fused)
+    looked_up = scores(ends)
     legs = legs.join(edges.select("node_a", "node_b", "length_km"), ["node_a", "node_b"])
     legs = legs.join(speeds.select("node_a", "node_b", "free_flow_kmh"), ["node_a", "node_b"])
-    su = scores.select("snapshot_minute", F.col("node_id").alias("u"), F.col("score").alias("_su"))
-    sv = scores.select("snapshot_minute", F.col("node_id").alias("v"), F.col("score").alias("_sv"))
+    su = looked_up.select("snapshot_minute", F.col("node_id").alias("u"), F.col("score").alias("_su"))
+    sv = looked_up.select("snapshot_minute", F.col("node_id").alias("v"), F.col("score").alias("_sv"))
     legs = legs.join(su, ["snapshot_minute", "u"]).join(sv, ["snapshot_minute", "v"])
     mean_score = (F.col("_su") + F.col("_sv")) / 2
     minutes = F.col("length_km") / F.greatest(F.lit(5.0), F.col("free_flow_kmh") * (1 - 0.8 * mean_score)) * 60
@@ -365,8 +363,11 @@ def route_travel_time(legs: DataFrame) -> DataFrame:
 
 
 def route_report(requests: DataFrame, resolved: DataFrame, snapshots: DataFrame, paths: DataFrame,
-                 legs: DataFrame, travel: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The answer per request: path names and coordinates, per-leg details and totals."""
+                 legs: DataFrame, travel: DataFrame, nodes: DataFrame, source: str = "observed") -> DataFrame:
+    """The answer per request: path names and coordinates, per-leg details and totals.
+
+    ``source`` names where the congestion scores come from.
+    """
     per_leg = legs.select(
         "request_id", "leg",
         round_even(F.col("_mean_score"), 3).alias("congestion"),
@@ -403,7 +404,7 @@ def route_report(requests: DataFrame, resolved: DataFrame, snapshots: DataFrame,
     return base.select(
         "request_id", "origin", "destination", status.alias("status"),
         F.when(ok, F.col("snapshot_minute")).alias("snapshot_minute"),
-        F.when(ok, F.lit("observed")).alias("congestion_source"),
+        F.when(ok, F.lit(source)).alias("congestion_source"),
         F.when(ok, F.col("path")).alias("path"), F.when(ok, F.col("path_ids")).alias("path_ids"),
         F.when(ok, F.col("coordinates")).alias("coordinates"),
         F.when(ok, F.col("congestion_per_segment")).alias("congestion_per_segment"),
@@ -417,24 +418,16 @@ def route_report(requests: DataFrame, resolved: DataFrame, snapshots: DataFrame,
 
 
 def isochrones(origins: DataFrame, edges: DataFrame, speeds: DataFrame, nodes: DataFrame,
-               max_minutes: float = 10.0) -> DataFrame:
-    """Nodes reachable from each origin within ``max_minutes`` at free-flow speed.
-
-    Small graphs (checked arc count) are searched in tasks against a broadcast
-    graph; larger ones by bounded frontier rounds.
-    """
-    from roadpulse.operators import local_search
-    spark = origins.sparkSession
+               max_minutes: float = 10.0, cell_nodes: int = CELL_NODES) -> DataFrame:
+    """Nodes reachable from each origin within ``max_minutes`` at free-flow speed."""
     e = edges.select("node_a", "node_b", "length_km").join(speeds.select("node_a", "node_b", "free_flow_kmh"),
                                                            ["node_a", "node_b"])
-    if 2 * edges.count() <= local_search.MAX_BROADCAST_ARCS:
-        g = local_search.graph_payload(nodes, edges)
-        sp = {(int(a), int(b)): float(f) for a, b, f in
-              e.select("node_a", "node_b", "free_flow_kmh").toPandas().itertuples(index=False)}
-        parts = max(1, spark.sparkContext.defaultParallelism * 2)
-        return local_search.isochrone_search(origins, g, sp, max_minutes, parts)
-    e = e.withColumn("cost", F.col("length_km") / F.col("free_flow_kmh") * 60.0)
-    arcs = directed(e, "cost")
-    found = shortest_paths(origins.select(F.col("origin_node").alias("origin"), F.col("origin_node")),
-                           arcs, ["origin_node"], bound=max_minutes, keep_paths=False)
-    return found.select("origin_node", F.col("node").alias("node_id"), F.col("cost").alias("minutes"))
+    arcs = directed(e.withColumn("value", F.col("length_km") / F.col("free_flow_kmh") * 60.0), "value")
+    found = least_cost_labels(
+        origins.select(F.timestamp_seconds(F.lit(0)).alias("snapshot_minute"), F.col("origin_node").alias("origin")), arcs, nodes,
+        lambda a, b, minutes: round(minutes * MINUTE_UNITS), limit=round(max_minutes * MINUTE_UNITS), cell_nodes=cell_nodes)
+    return found.select(F.col("origin").alias("origin_node"), F.col("node").alias("node_id"),
+                        (F.col("units") / F.lit(float(MINUTE_UNITS))).alias("minutes"))
+
+
+ship_by_value(__name__)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import evaluation, features, graphnet, models
 from roadpulse.plans.common import stage, table_dir
 from roadpulse.plans.congestion import network_congestion, node_congestion
-from roadpulse.plans.routing import node_congestion_scores, normalised_adjacency
+from roadpulse.plans.routing import ForecastScores, node_congestion_scores, normalised_adjacency, route_suggestions
 from roadpulse.operators.routing import penalty
 from roadpulse.functions.columns import clip, round_even
 from roadpulse.session import latest_version, publish_version
@@ -229,6 +229,12 @@ def ensemble_node_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(has, "ensemble").otherwise("observed").alias("source"))
 
 
+def forecast_route_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every route request by forecast congestion blended with the observed one."""
+    scores = ensemble_node_scores(spark, data_dir)
+    return route_suggestions(spark, data_dir, ForecastScores(scores, _saved(spark, data_dir, "graph_weights")))
+
+
 # Evaluation ----------------------------------------------------------------------
 
 def _available_forecasts(spark, data_dir, include: tuple[str, ...] = ("boosted", "graph")) -> DataFrame:

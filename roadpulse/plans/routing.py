@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,19 +78,33 @@ def _routable(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok.join(nearest_snapshot(spark, data_dir).select("request_id", "snapshot_minute"), "request_id")
 
 
-def least_cost_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class ForecastScores:
+    """Congestion per snapshot and node to route by instead of the observed one.
+
+    ``version`` tells tables of different models apart.
+    """
+    table: DataFrame
+    version: str
+
+
+def _lookup(spark: SparkSession, data_dir: str, forecast: ForecastScores | None) -> routing.ScoreLookup:
+    if forecast:
+        return routing.stored_scores(forecast.table)
+    return routing.observed_scores(load(spark, data_dir, "road_nodes"), network_congestion(spark, data_dir))
+
+
+def least_cost_paths(spark: SparkSession, data_dir: str, forecast: ForecastScores | None = None) -> DataFrame:
     """Cheapest path per routable request at its snapshot."""
-    def build():
-        return routing.least_cost_paths(_routable(spark, data_dir), lambda: edge_costs(spark, data_dir),
-                                        _edges(spark, data_dir), load(spark, data_dir, "road_nodes"),
-                                        network_congestion(spark, data_dir))
-    return stage(spark, data_dir, "least_cost_paths", build)
+    return stage(spark, data_dir, "least_cost_paths", lambda: routing.least_cost_paths(
+        _routable(spark, data_dir), _edges(spark, data_dir), load(spark, data_dir, "road_nodes"),
+        _lookup(spark, data_dir, forecast)), version=forecast.version if forecast else "")
 
 
-def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _legs(spark: SparkSession, data_dir: str, forecast: ForecastScores | None = None) -> DataFrame:
     return stage(spark, data_dir, "route_legs", lambda: routing.leg_details(
-        least_cost_paths(spark, data_dir), _edges(spark, data_dir), edge_free_flow_speeds(spark, data_dir),
-        load(spark, data_dir, "road_nodes"), network_congestion(spark, data_dir)))
+        least_cost_paths(spark, data_dir, forecast), _edges(spark, data_dir), edge_free_flow_speeds(spark, data_dir),
+        _lookup(spark, data_dir, forecast)), version=forecast.version if forecast else "")
 
 
 def route_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,15 +112,18 @@ def route_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_travel_time(_legs(spark, data_dir))
 
 
-def route_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_suggestions(spark: SparkSession, data_dir: str, forecast: ForecastScores | None = None) -> DataFrame:
     """Answer every route request and write the answers as JSON records."""
+    source = "ensemble" if forecast else "observed"
+
     def build():
+        legs = _legs(spark, data_dir, forecast)
         return routing.route_report(
             load(spark, data_dir, "route_requests"), request_resolution(spark, data_dir),
-            nearest_snapshot(spark, data_dir), least_cost_paths(spark, data_dir), _legs(spark, data_dir),
-            routing.route_travel_time(_legs(spark, data_dir)), load(spark, data_dir, "road_nodes"))
-    out = stage(spark, data_dir, "route_suggestions", build)
-    publish_version(spark, table_dir(spark, data_dir, "route_suggestions_json"), out.write.json)
+            nearest_snapshot(spark, data_dir), least_cost_paths(spark, data_dir, forecast), legs,
+            routing.route_travel_time(legs), load(spark, data_dir, "road_nodes"), source)
+    out = stage(spark, data_dir, "route_suggestions", build, version=forecast.version if forecast else "")
+    publish_version(spark, table_dir(spark, data_dir, f"route_suggestions_json/{source}"), out.write.json)
     return out
 
 

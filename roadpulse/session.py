@@ -91,9 +91,19 @@ def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
     spark = df.sparkSession
     if checkpoint_dir(spark):
         return df.checkpoint(eager=True)
-    path = f"{output_root(spark)}/_lineage/{label}-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return written(df, label)
+
+
+def written(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` as a table in shared storage and return a frame reading it back.
+
+    For loops of many rounds: a checkpoint keeps what Spark knows about the values of its columns, and
+    this knowledge grows with each round until planning takes longer than the work.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark) or output_root(spark)}/_lineage/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

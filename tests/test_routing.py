@@ -7,9 +7,10 @@ import heapq
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators import graph, local_search, routing
+from roadpulse.operators import graph, path_search, routing
 from roadpulse.plans import routing as routing_jobs
 from tests.conftest import data_dir
 
@@ -88,55 +89,75 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
-def test_path_searches_agree_with_brute_force(spark):
+def test_cells_hold_few_nodes(spark):
+    nodes, _ = grid(spark, n=6)
+    nodes = nodes.unionByName(nodes.limit(1).selectExpr(
+        "99L AS node_id", "place_name", "CAST(NULL AS DOUBLE) AS latitude", "longitude", "node_factor", "district"))
+    cells = path_search.node_cells(nodes, most=5)
+    assert cells.count() == cells.select("node").distinct().count() == 37
+    assert max(r["count"] for r in cells.groupBy("cell").count().collect()) <= 5
+    assert path_search.node_cells(nodes.where("node_id < 99"), most=100).select("cell").distinct().count() == 1
+
+
+@pytest.mark.parametrize("cell_nodes", [9, 1000])
+def test_paths_equal_brute_force(spark, cell_nodes):
     nodes, links = grid(spark, n=5, seed=7)
     edges = graph.road_graph_edges(links, nodes).cache()
     snaps = [T0, T0 + dt.timedelta(minutes=1)]
     fused = spark.createDataFrame([(snaps[0], 0.35, 0), (snaps[1], 0.9, 3)],
                                   "minute timestamp, congestion_index double, incident_count long")
     snapshots = spark.createDataFrame([(1, s) for s in snaps], "request_id long, snapshot_minute timestamp")
-    scores = routing.node_scores(snapshots, nodes, fused)
-    costs = routing.edge_costs(edges, scores).cache()
-    searches = [(s, o, d) for s in snaps for o, d in ((1, 25), (3, 21), (7, 7 + 12), (25, 2))]
+    scores = routing.node_scores(snapshots, nodes, fused).cache()
+    costs = routing.edge_costs(edges, scores)
+    searches = [(s, o, d) for s in snaps for o, d in ((1, 25), (3, 21), (7, 7 + 12), (25, 2), (4, 4), (1, 99))]
     routable = spark.createDataFrame([(i, s, o, d) for i, (s, o, d) in enumerate(searches)],
                                      "request_id long, snapshot_minute timestamp, origin_node long, destination_node long")
-    local = {r["request_id"]: r for r in routing.least_cost_paths(routable, costs, edges, nodes, fused).collect()}
-    arcs = graph.directed(costs, "snapshot_minute", "cost")
-    frontier = graph.shortest_paths(
-        routable.select("snapshot_minute", F.col("origin_node").alias("origin"), F.col("destination_node").alias("destination")),
-        arcs, ["snapshot_minute", "origin", "destination"]).where(F.col("node") == F.col("destination")).collect()
-    frontier = {(r["snapshot_minute"], r["origin"], r["destination"]): r["path"] for r in frontier}
     adj = {}
     for r in costs.collect():
         w = int(math.floor(r["cost"] * 1e9 + 0.5))
         adj.setdefault(r["snapshot_minute"], {}).setdefault(r["node_a"], []).append((r["node_b"], w))
         adj[r["snapshot_minute"]].setdefault(r["node_b"], []).append((r["node_a"], w))
+    lookup = routing.observed_scores(nodes, fused) if cell_nodes < 25 else routing.stored_scores(scores)
+    found = {r["request_id"]: r for r in routing.least_cost_paths(routable, edges, nodes, lookup, cell_nodes).collect()}
+    assert len(found) == len(searches)
     for i, (s, o, d) in enumerate(searches):
-        want = brute_dijkstra(adj[s], o, d)
-        got = local[i]
+        want, got = brute_dijkstra(adj[s], o, d), found[i]
         if want is None:
             assert got["status"] == "no_path" and got["path_ids"] == [] and got["cost"] is None
             continue
         assert got["status"] == "ok" and got["path_ids"] == want[2] and got["hops"] == want[1]
-        assert frontier[(s, o, d)] == want[2]
         assert math.isclose(got["cost"], want[0] / 1e9, abs_tol=1e-6)
 
 
-def test_in_task_scores_equal_spark_scores(spark):
-    nodes, _ = grid(spark, n=6, seed=11)
-    fused = spark.createDataFrame([(T0 + dt.timedelta(minutes=i), x, inc) for i, (x, inc) in enumerate(
-        [(0.1234, 0), (0.6405, 2), (None, 1), (0.9999, 5), (1.3, 1), (0.5833, 0)])],
-        "minute timestamp, congestion_index double, incident_count long")
-    snaps = fused.select(F.lit(1).alias("request_id"), F.col("minute").alias("snapshot_minute"))
-    spark_scores = routing.node_scores(snaps, nodes, fused).collect()
-    factors = {r["node_id"]: r["node_factor"] for r in nodes.collect()}
-    ids = sorted(factors)
-    fx = {r["minute"]: (r["congestion_index"], r["incident_count"]) for r in fused.collect()}
-    for r in spark_scores:
-        x, inc = fx[r["snapshot_minute"]]
-        scores, pens = local_search.node_scores(x, inc, [factors[i] for i in ids])
-        k = ids.index(r["node_id"])
-        assert scores[k] == r["score"] and pens[k] == r["penalty"]
+def test_equally_cheap_paths_go_to_fewer_hops_then_smaller_ids(spark):
+    """Streets 1-2-5 and 1-3-5 cost the same, as do 1-6-7-8 and 1-8."""
+    nodes = spark.createDataFrame([(i, 47.0 + i % 3, 8.0 + i) for i in range(1, 9)], "node_id long, latitude double, longitude double")
+    arcs = spark.createDataFrame([(1, 3, 5), (3, 5, 5), (1, 2, 5), (2, 5, 5), (1, 6, 1), (6, 7, 1), (7, 8, 1), (1, 8, 3)], "src long, dst long, value long")
+    sources = spark.createDataFrame([(0, 1, 5), (0, 1, 8)], "snapshot_minute int, origin long, destination long")
+    for cell_nodes in (3, 100):
+        found = path_search.least_cost_labels(sources, arcs, nodes, lambda a, b, value: int(value), cell_nodes=cell_nodes)
+        assert {r["destination"]: r["path"] for r in found.collect()} == {5: [1, 2, 5], 8: [1, 8]}
+
+
+@pytest.mark.parametrize("cell_nodes", [9, 1000])
+def test_isochrones_equal_brute_force(spark, cell_nodes):
+    nodes, links = grid(spark, n=5, seed=9)
+    edges = graph.road_graph_edges(links, nodes).cache()
+    speeds = edges.select("node_a", "node_b", F.lit(20.0).alias("free_flow_kmh"))
+    adj = {}
+    for r in edges.collect():
+        for a, b in ((r["node_a"], r["node_b"]), (r["node_b"], r["node_a"])):
+            adj.setdefault(a, []).append((b, r["length_km"] / 20 * 60))
+    want = {}
+    for o in (1, 13):
+        for n in range(1, 26):
+            found = brute_dijkstra(adj, o, n)
+            if found and found[0] <= 4:
+                want[o, n] = found[0]
+    origins = spark.createDataFrame([(1,), (13,), (99,)], "origin_node long")
+    got = {(r["origin_node"], r["node_id"]): r["minutes"]
+           for r in routing.isochrones(origins, edges, speeds, nodes, 4.0, cell_nodes).collect()}
+    assert got == pytest.approx(want) and 5 < len(want) < 50
 
 
 def test_nearest_snapshot_matches_brute_force(spark):

@@ -131,9 +131,10 @@ def test_route_answer_on_a_worked_graph(spark):
     close(rows(scores, "node_id", "score", "penalty"), [(1, 0.2, 0.0), (2, 0.8, 0.15), (3, 0.4, 0.0), (4, 0.5, 0.0)])
     costs = routing.edge_costs(edges, scores)
     close(rows(costs, "node_a", "node_b", "cost"), [(1, 2, 0.4575), (2, 3, 0.6675)])
-    paths = routing.least_cost_paths(ok.join(snapshots.select("request_id", "snapshot_minute"), "request_id"), costs, edges, nodes, fused)
+    lookup = routing.observed_scores(nodes, fused)
+    paths = routing.least_cost_paths(ok.join(snapshots.select("request_id", "snapshot_minute"), "request_id"), edges, nodes, lookup)
     close(rows(paths, "request_id", "hops", "cost", "status"), [(1, 2, 1.125, "ok"), (2, 0, None, "no_path")])
-    legs = routing.leg_details(paths, edges, speeds, nodes, fused)
+    legs = routing.leg_details(paths, edges, speeds, lookup)
     report = routing.route_report(requests, resolved, snapshots, paths, legs, routing.route_travel_time(legs), nodes)
     found, island, unknown = sorted(report.collect(), key=lambda r: r["request_id"])
     assert found["path"] == ["Alpha", "Beta", "Gamma"] and found["congestion_per_segment"] == [0.5, 0.6]
