@@ -1,9 +1,10 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The filter holds quantised counts: an n-gram seen about ``GROWTH ** q`` times is stored as the
-members ``(n-gram, 1) ... (n-gram, q)``. A count is read back by probing for one member after the other until one is
-missing. Each n-gram's hash names a block of the filter, so that the tasks which add up the
-counts of a block also fill it.
+The filter holds quantised counts of word pairs: a pair seen about ``GROWTH ** q`` times is stored as the
+members ``(pair, 1) ... (pair, q)``. A count is read back by probing for one member after the other until one is
+missing. Each pair's hash names a block of the filter. The task that adds up the counts of a block fills it, with the same
+number of bits for each member however many there are, and answers what the scored texts ask of it. So
+no task holds the whole filter. Counts of single words are looked up in the same way, but exactly.
 """
 
 from __future__ import annotations
@@ -13,27 +14,28 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.hashing import chunks, hash_words, mix
-from roadpulse.session import cut_lineage
+from roadpulse.session import written
 
 GROWTH = 1.3
 PROBES = 3
-BITS_PER_MEMBER = 8
-# Largest filter that is broadcast, in bytes. Fuller filters only err more often; nothing is left out.
-FILTER_BYTES = 128 << 20
-# Least count of a word pair that is stored; rarer ones are left to the single words.
-LEAST_PAIR_COUNT = 2
+BITS_PER_MEMBER = 16
 # Weight of the pair's relative frequency against that of the single word.
 PAIR_WEIGHT = 0.2
-# Words whose exact counts are broadcast, at most. Those of all others are added up where their uses meet.
-FREQUENT_WORDS = 500_000
 END = np.uint64(0xE7037ED1A0B428DB)
 BLOCKS = 1024
 
-COUNTS = "block int, single boolean, keys binary, counts binary"
+# A pair is told by the bits that name its block and so many bytes; a word by all 64 bits of its hash.
+PAIR_BYTES = 5
+PAIR_SHIFT = np.uint64(64 - 8 * PAIR_BYTES - (BLOCKS.bit_length() - 1))
+
+TEXTS = "doc_id long, text binary, trained boolean, row long, batch long"
+ENTRIES = "block int, batch long, first long, single boolean, keys binary, counts binary"
+ANSWERS = "batch long, first long, block int, single boolean, found binary, tokens long, n long"
+SCORES = "doc_id long, n_tokens long, n_known long, logs double, score double"
 
 
 def with_ends(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,43 +58,27 @@ def by_block(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(block), slice(low, high)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for low, high in chunks(texts):
-            tokens, bounds = with_ends(texts[low:high])
-            for single, grams in ((True, tokens), (False, pairs_of(tokens, bounds))):
-                keys, counts = np.unique(grams, return_counts=True)
-                rows = list(by_block(keys))
-                yield pa.record_batch({
-                    "block": pa.array([block for block, _ in rows], pa.int32()), "single": [single] * len(rows),
-                    "keys": pa.array([keys[x].tobytes() for _, x in rows], pa.binary()),
-                    "counts": pa.array([counts[x].astype(np.uint32).tobytes() for _, x in rows], pa.binary())})
+def packed(keys: np.ndarray, single: bool) -> bytes:
+    """Keys of one block as bytes."""
+    return keys.tobytes() if single else (keys >> PAIR_SHIFT).view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
 
 
-def total(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys of all rows and their summed counts."""
-    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint64)
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.uint32)
+def unpacked(data: bytes, single: bool) -> np.ndarray:
+    if single:
+        return np.frombuffer(data, dtype=np.uint64)
+    wide = np.zeros((len(data) // PAIR_BYTES, 8), dtype=np.uint8)
+    wide[:, :PAIR_BYTES] = np.frombuffer(data, dtype=np.uint8).reshape(-1, PAIR_BYTES)
+    return wide.view(np.uint64).ravel()
+
+
+def total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with their summed counts, but for those that add up to 0."""
     if not len(keys):
         return keys, counts.astype(np.int64)
     order = np.argsort(keys)
     starts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
-    return keys[order][starts], np.add.reduceat(counts[order].astype(np.int64), starts)
-
-
-def _add_up(table: pa.Table) -> pa.Table:
-    """One row for the words and one for the word pairs of a block."""
-    rows = []
-    for single in (True, False):
-        keys, counts = total(table.filter(pc.equal(table.column("single"), single)))
-        kept = counts >= (1 if single else LEAST_PAIR_COUNT)
-        members = int(levels(counts[kept]).sum())
-        rows.append({"block": table.column("block")[0].as_py(), "single": single, "keys": keys[kept].tobytes(),
-                     "counts": counts[kept].tobytes(), "tokens": int(counts.sum()), "n": int(kept.sum()), "members": members})
-    return pa.Table.from_pylist(rows, schema=pa.schema([
-        ("block", pa.int32()), ("single", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary()),
-        ("tokens", pa.int64()), ("n", pa.int64()), ("members", pa.int64())]))
+    sums = np.add.reduceat(counts[order].astype(np.int64), starts)
+    return keys[order][starts][sums > 0], sums[sums > 0]
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -108,27 +94,23 @@ def slots(keys: np.ndarray, level: np.ndarray | int, block_bits: int) -> Iterato
         yield (member + np.uint64(i) * step) % np.uint64(block_bits)
 
 
-def fill_block(keys: np.ndarray, counts: np.ndarray, block_bits: int) -> bytes:
-    bits, quantised = np.zeros(block_bits, dtype=bool), levels(counts)
-    keys = np.repeat(keys, quantised)
-    level = np.arange(len(keys)) - np.repeat(np.cumsum(quantised) - quantised, quantised) + 1
-    for slot in slots(keys, level, block_bits):
-        bits[slot] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+def fill_block(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits of a block that holds these n-grams."""
+    quantised = levels(counts)
+    bits = np.zeros(max(1, int(quantised.sum())) * BITS_PER_MEMBER, dtype=bool)
+    for level in range(1, int(quantised.max(initial=0)) + 1):
+        for slot in slots(keys[quantised >= level], level, len(bits)):
+            bits[slot] = True
+    return bits
 
 
-def read_counts(bloom: np.ndarray, keys: np.ndarray, block_bits: int) -> np.ndarray:
-    """Counts of n-grams as the filter has them: the middle of the last level found, 0 if there is none."""
-    level, left = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
-    start = (keys // np.uint64(2**64 // BLOCKS)) * np.uint64(block_bits)
-    while len(left):
-        found = np.ones(len(left), dtype=bool)
-        for slot in slots(keys[left], level[left] + 1, block_bits):
-            at = start[left] + slot
-            found &= (bloom[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        left = left[found]
-        level[left] += 1
-    return np.where(level < 2, level, GROWTH ** (level - 0.5))
+def read_levels(bits: np.ndarray, keys: np.ndarray, highest: int) -> np.ndarray:
+    """Quantised counts of n-grams as a block has them, 0 for none; ``highest`` is the largest one stored."""
+    found, left = np.zeros(len(keys), dtype=np.uint8), np.arange(len(keys))
+    for level in range(1, highest + 1):
+        left = left[np.logical_and.reduce([bits[slot] for slot in slots(keys[left], level, len(bits))])]
+        found[left] = level
+    return found
 
 
 def find_counts(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -139,110 +121,115 @@ def find_counts(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.
     return np.where(keys[at] == wanted, counts[at], 0)
 
 
-def _score(batches: Iterator[pa.RecordBatch], known, block_bits: int, norm: float) -> Iterator[pa.RecordBatch]:
-    """Scores of each text but for its rare words, and these words with their texts, by block."""
-    bloom, keys, counts = known.value
-    schema = pa.schema([("block", pa.int32()), ("row", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary()),
-                        ("texts", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                                                      ("logs", pa.float64()), ("score", pa.float64())])))])
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts texts into batches of bounded size, named by their first row."""
     for batch in batches:
-        texts, rows = batch.column("text").to_pylist(), batch.column("row").to_pylist()
-        for low, high in chunks(texts):
+        for low, high in chunks(batch.column("text").to_pylist()):
+            part = batch.slice(low, high - low)
+            name = pa.array([part.column("row")[0].as_py()] * len(part), pa.int64())
+            yield pa.RecordBatch.from_arrays([*part.columns, name], names=[*part.schema.names, "batch"])
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words and word pairs of a batch of texts, by block, with their counts in its training texts.
+
+    A batch that is read in several parts has entries for each of them, named by its ``first`` row.
+    """
+    for table in batches:
+        texts, names = table.column("text").to_pylist(), table.column("batch").to_numpy()
+        trained = np.array(table.column("trained").to_pylist(), dtype=bool)
+        starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])) if len(names) else []
+        for low, high in zip(starts, [*starts[1:], len(names)]):
             tokens, bounds = with_ends(texts[low:high])
-            words, place = np.unique(tokens, return_inverse=True)
-            exact = find_counts(keys, counts, words)
-            rough = read_counts(bloom, words, block_bits)[place]
-            before = np.concatenate([[0.0], rough[:-1]])
-            before[bounds[:-1]] = rough[bounds[1] - 1]
-            pairs = read_counts(bloom, pairs_of(tokens, bounds), block_bits)
-            chance = (PAIR_WEIGHT * np.minimum(1, pairs / np.maximum(before, 1)) + (1 - PAIR_WEIGHT) * (rough + 0.5) / 10 ** norm)
-            sums = zip(batch.column("doc_id")[low:high].to_pylist(), np.diff(bounds),
-                       np.add.reduceat((exact > 0).astype(np.int64)[place], bounds[:-1]),
-                       np.add.reduceat(np.where(exact > 0, np.log10(exact + 0.5), 0.0)[place], bounds[:-1]),
-                       np.add.reduceat(np.log10(np.minimum(1, chance)), bounds[:-1]))
-            rare = np.flatnonzero((exact == 0)[place])
-            rare = rare[np.argsort(tokens[rare], kind="stable")]
-            owners = np.repeat(np.arange(high - low, dtype=np.uint16), np.diff(bounds))[rare]
-            parts = list(by_block(tokens[rare]))
-            named = [dict(zip(("doc_id", "n_tokens", "n_known", "logs", "score"), x)) for x in sums]
-            yield pa.record_batch([
-                pa.array([*(block for block, _ in parts), rows[low] % BLOCKS], pa.int32()), pa.array([rows[low]] * (len(parts) + 1), pa.int64()),
-                pa.array([*(tokens[rare][x].tobytes() for _, x in parts), None], pa.binary()),
-                pa.array([*(owners[x].tobytes() for _, x in parts), None], pa.binary()),
-                pa.array([None] * len(parts) + [named], schema.field("texts").type)], schema=schema)
-
-
-def _look_up_rare(table: pa.Table) -> pa.Table:
-    """Rare words of a block get their exact counts; what is known of whole texts passes through."""
-    exact = table.filter(pc.is_valid(table.column("counts"))).to_pylist()
-    keys = np.frombuffer(exact[0]["keys"], dtype=np.uint64) if exact else np.zeros(0, dtype=np.uint64)
-    counts = np.frombuffer(exact[0]["counts"], dtype=np.int64) if exact else np.zeros(0, dtype=np.int64)
-    out = [{"row": x["row"] + i, **text} for x in table.filter(pc.is_valid(table.column("texts"))).select(["row", "texts"]).to_pylist()
-           for i, text in enumerate(x["texts"])]
-    passed = pa.Table.from_pylist(out, schema=pa.schema([
-        ("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64())]))
-    uses = table.filter(pc.is_valid(table.column("owners")))
-    if not len(uses):
-        return passed
-    owners = [np.frombuffer(x, dtype=np.uint16) for x in uses.column("owners").to_pylist()]
-    rows = np.concatenate([row + x.astype(np.int64) for row, x in zip(uses.column("row").to_pylist(), owners)])
-    found = find_counts(keys, counts, np.frombuffer(b"".join(uses.column("keys").to_pylist()), dtype=np.uint64))
-    rows, place = np.unique(rows, return_inverse=True)
-    none = pa.nulls(len(rows), pa.int64())
-    return pa.concat_tables([passed, pa.table({
-        "row": rows, "doc_id": none, "n_tokens": none, "n_known": np.bincount(place, found > 0, len(rows)).astype(np.int64),
-        "logs": np.bincount(place, np.log10(found + 0.5), len(rows)), "score": pa.nulls(len(rows), pa.float64())})])
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+            counted = np.repeat(trained[low:high], np.diff(bounds))
+            for single, grams in ((True, tokens), (False, pairs_of(tokens, bounds))):
+                keys, place = np.unique(grams, return_inverse=True)
+                counts = np.bincount(place[counted], minlength=len(keys)).astype(np.uint32)
+                rows = list(by_block(keys))
+                yield pa.record_batch({
+                    "block": pa.array([block for block, _ in rows], pa.int32()), "batch": pa.array([names[low]] * len(rows), pa.int64()),
+                    "first": pa.array([table.column("row")[int(low)].as_py()] * len(rows), pa.int64()), "single": [single] * len(rows),
+                    "keys": pa.array([packed(keys[x], single) for _, x in rows], pa.binary()),
+                    "counts": pa.array([counts[x].tobytes() for _, x in rows], pa.binary())})
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Exact counts of the words of a block and quantised ones of its pairs, and one row with the sums of its words.
+
+    Entries without a batch only add to the counts.
+    """
+    parts, sums = [], {}
+    for single in (True, False):
+        entries = table.filter(pc.equal(table.column("single"), single))
+        keys, counts = total(unpacked(b"".join(entries.column("keys").to_pylist()), single),
+                             np.frombuffer(b"".join(entries.column("counts").to_pylist()), dtype=np.uint32))
+        asked = entries.filter(pc.is_valid(entries.column("batch")))
+        lengths = [len(x) // 4 for x in asked.column("counts").to_pylist()]
+        wanted = unpacked(b"".join(asked.column("keys").to_pylist()), single)
+        if single:
+            found = find_counts(keys, counts, wanted)
+            sums = {"tokens": int(counts.sum()), "n": len(keys)}
+        else:
+            found = read_levels(fill_block(keys, counts), wanted, int(levels(counts).max(initial=0)))
+        ends, none = np.cumsum(lengths, dtype=np.int64), pa.nulls(len(asked), pa.int64())
+        parts.append(pa.table({
+            **{name: asked.column(name) for name in ("batch", "first", "block", "single")},
+            "found": pa.array([found[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)], pa.binary()), "tokens": none, "n": none}))
+    return pa.concat_tables([*parts, pa.Table.from_pylist([sums], schema=parts[0].schema)])
+
+
+def _score(texts: pa.Table, answers: pa.Table, norm: float) -> pa.Table:
+    """Scores of the texts of a batch from the counts of its words and word pairs."""
+    texts, answers = texts.sort_by("row"), answers.sort_by("block")
+    found: dict[tuple[int, bool], list[bytes]] = {}
+    for first, single, counts in zip(*(answers.column(name).to_pylist() for name in ("first", "single", "found"))):
+        found.setdefault((first, single), []).append(counts)
+    firsts = sorted({first for first, _ in found})
+    starts = np.searchsorted(texts.column("row").to_numpy(), firsts)
+    parts = []
+    for first, low, high in zip(firsts, starts, [*starts[1:], len(texts)]):
+        tokens, bounds = with_ends(texts.column("text")[int(low):int(high)].to_pylist())
+        exact = np.frombuffer(b"".join(found[first, True]), dtype=np.int64)[np.unique(tokens, return_inverse=True)[1]]
+        level = np.frombuffer(b"".join(found[first, False]), dtype=np.uint8)[np.unique(pairs_of(tokens, bounds), return_inverse=True)[1]]
+        pairs = np.where(level < 2, level, GROWTH ** (level - 0.5))
+        before = np.concatenate([[0], exact[:-1]])
+        before[bounds[:-1]] = exact[bounds[1] - 1]
+        chance = PAIR_WEIGHT * np.minimum(1, pairs / np.maximum(before, 1)) + (1 - PAIR_WEIGHT) * (exact + 0.5) / 10 ** norm
+        parts.append(pa.table({
+            "doc_id": texts.column("doc_id")[int(low):int(high)], "n_tokens": np.diff(bounds).astype(np.int64),
+            "n_known": np.add.reduceat((exact > 0).astype(np.int64), bounds[:-1]),
+            "logs": np.add.reduceat(np.log10(exact + 0.5), bounds[:-1]),
+            "score": np.add.reduceat(np.log10(np.minimum(1, chance)), bounds[:-1])}))
+    return pa.concat_tables(parts)
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Log10 probabilities of whole texts under a model of ``training``, and under exact word counts.
 
-    Both tables have ``text``; ``docs`` has ``doc_id`` too. Words are lower-cased (A-Z) and split at ASCII white
+    ``docs`` has ``doc_id`` and ``text``. ``training`` is another table with ``text``, or a condition for the rows of
+    ``docs`` to train on, which moves less data. Words are lower-cased (A-Z) and split at ASCII white
     space; each text ends with an end token, so a null or empty one is that token alone. Returns for each row of
     ``docs``: ``doc_id, n_tokens, n_known`` (seen in training), ``train_tokens, base_score`` (exact counts
     with half a count added) and ``score`` (the model's: word pairs mixed with single words). Without training texts
     all tokens are unknown. Repeated rows stay, and repeated training rows count again.
     """
-    spark = docs.sparkSession
-    binary = F.col("text").cast("string").cast("binary").alias("text")
-    counted = (training.select(binary).mapInArrow(_count, COUNTS).groupBy("block")
-               .applyInArrow(_add_up, f"{COUNTS}, tokens long, n long, members long"))
-    counted = cut_lineage(counted, "ngram-counts")
-    sums = counted.agg(F.sum(F.when(F.col("single"), F.col("tokens"))), F.sum(F.when(F.col("single"), F.col("n"))),
-                       F.max("members")).first()
-    n_tokens, n_words, most = (x or 0 for x in sums)
-    block_bits = min(8 * FILTER_BYTES // BLOCKS, -(-max(1, 2 * most * BITS_PER_MEMBER) // 8) * 8)
-
-    def fill(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint64)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.int64)
-        return pa.table({"block": table.column("block")[:1], "bits": pa.array([fill_block(keys, counts, block_bits)], pa.binary())})
-
-    bloom = np.zeros(BLOCKS * block_bits // 8, dtype=np.uint8)
-    for block, bits in counted.groupBy("block").applyInArrow(fill, "block int, bits binary").toLocalIterator():
-        bloom[block * block_bits // 8:(block + 1) * block_bits // 8] = np.frombuffer(bits, dtype=np.uint8)
-
-    share = FREQUENT_WORDS // BLOCKS
-
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                keys, counts = np.frombuffer(keys, dtype=np.uint64), np.frombuffer(counts, dtype=np.int64)
-                top = np.sort(np.argsort(-counts, kind="stable")[:share])
-                yield pa.record_batch({"keys": pa.array([keys[top].tobytes()], pa.binary()), "counts": pa.array([counts[top].tobytes()], pa.binary())})
-
-    top = counted.where("single").select("keys", "counts").mapInArrow(most_frequent, "keys binary, counts binary").collect()
-    keys = np.frombuffer(b"".join(x[0] for x in top), dtype=np.uint64)
-    counts = np.frombuffer(b"".join(x[1] for x in top), dtype=np.int64)
-    order = np.argsort(keys)
-    known = spark.sparkContext.broadcast((bloom, keys[order], counts[order]))
+    def numbered(table: DataFrame, doc_id: Column, trained: Column) -> DataFrame:
+        return table.select(
+            doc_id.cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"),
+            F.coalesce(trained, F.lit(False)).alias("trained"), F.monotonically_increasing_id().alias("row")).mapInArrow(_number, TEXTS)
+
+    apart = isinstance(training, DataFrame)
+    texts = written(numbered(docs, F.col("doc_id"), F.lit(False) if apart else training), "texts")
+    entries = texts.mapInArrow(_entries, ENTRIES)
+    if apart:
+        others = numbered(training, F.lit(None), F.lit(True)).mapInArrow(_entries, ENTRIES)
+        entries = entries.unionByName(others.withColumn("batch", F.lit(None).cast("long")))
+    answers = written(entries.groupBy("block").applyInArrow(_answer, ANSWERS), "ngram-counts")
+    n_tokens, n_words = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("n")).first())
     norm = float(np.log10(n_tokens + 0.5 * (n_words + 1)))
-    scored = docs.select(F.col("doc_id").cast("long"), binary, F.monotonically_increasing_id().alias("row")).mapInArrow(
-        lambda batches: _score(batches, known, block_bits, norm), "block int, row long, keys binary, owners binary, "
-        "texts array<struct<doc_id long, n_tokens long, n_known long, logs double, score double>>")
-    parts = scored.unionByName(counted.where("single").select("block", "keys", "counts"), allowMissingColumns=True)
-    parts = parts.groupBy("block").applyInArrow(
-        _look_up_rare, "row long, doc_id long, n_tokens long, n_known long, logs double, score double")
-    return parts.groupBy("row").agg(*(F.sum(x).alias(x) for x in ("doc_id", "n_tokens", "n_known", "logs", "score"))).select(
+    answers = answers.where("batch is not null").select("batch", "first", "block", "single", "found")
+    scored = texts.select("doc_id", "text", "row", "batch").groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
+        lambda texts, answers: _score(texts, answers, norm), SCORES)
+    return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * norm).alias("base_score"), "score")

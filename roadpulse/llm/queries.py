@@ -84,9 +84,8 @@ def target_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log10 probability under a model of the corpus without the held-out fifth."""
-    docs = raw(spark, data_dir, "documents")
-    training = docs.where(~F.coalesce(fold("doc_id") == 1, F.lit(False)))
-    return score_texts(docs, training).withColumn("held_out", F.coalesce(fold("doc_id") == 1, F.lit(False)))
+    held_out = F.coalesce(fold("doc_id") == 1, F.lit(False))
+    return score_texts(raw(spark, data_dir, "documents"), ~held_out).withColumn("held_out", held_out)
 
 
 def tokenizer_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from roadpulse.llm.components import connected_components
 from roadpulse.llm.decontamination import covered, find_benchmark_text
 from roadpulse.llm.fertility import judge_fertility
 from roadpulse.llm.html_text import extract_main_text, main_text
-from roadpulse.llm.language_model import score_texts
+from roadpulse.llm.language_model import fill_block, levels, read_levels, score_texts
 from roadpulse.llm.mixing import rake, sample_to_targets
 from roadpulse.llm.near_duplicates import near_duplicate_components
 from roadpulse.llm.passages import remove_repeated_passages
@@ -142,6 +142,24 @@ def test_language_model_keeps_exact_base_and_beats_it(docs, no_docs):
     assert all(x["n_known"] == 0 and x["base_score"] == pytest.approx(0, abs=1e-6) for x in score_texts(docs, no_docs).collect())
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(reversed(words)))], "doc_id long, text string")
+    known, unseen = (x["score"] for x in score_texts(texts, texts.where("doc_id = 1")).orderBy("doc_id").collect())
+    assert known > unseen + 100
+    again = score_texts(texts, F.col("doc_id") == 1).orderBy("doc_id").collect()
+    assert [x["score"] for x in again] == pytest.approx([known, unseen])
+
+
+@pytest.mark.parametrize("size", [100, 400_000])
+def test_count_filter_errs_as_rarely_at_any_size(size):
+    keys = np.random.default_rng(2).integers(0, 2**63, 2 * size, dtype=np.uint64)
+    counts = np.arange(size) % 50 + 1
+    bits, highest = fill_block(keys[:size], counts), int(levels(counts).max())
+    assert (read_levels(bits, keys[:size], highest) >= levels(counts)).all()
+    assert (read_levels(bits, keys[size:], highest) > 0).mean() < 0.03
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(1)
     features = rng.uniform(-1, 1, (4000, 3))
