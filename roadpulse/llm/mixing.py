@@ -9,14 +9,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.session import cut_lineage
-
-OTHER = "(other)"
-# Largest values of a marginal that are a stratum of their own; the rest share one. So cells are bounded.
-STRATA = 50
 # Shares of the tempered targets: the power of a stratum's own share. 0 would be equal shares, 1 the corpus's own.
 TEMPER = 0.7
 ROUNDS = 200
@@ -44,20 +40,23 @@ def rake(cells: dict[tuple[str, ...], float], targets: list[dict[str, float]]) -
     A target for a stratum without tokens can't be met and is spread over the others; a stratum without a
     target gets none.
     """
-    factors = {cell: 1.0 for cell, tokens in cells.items() if tokens > 0}
-    for _ in range(ROUNDS):
+    filled = [cell for cell, count in cells.items() if count > 0]
+    tokens, factors = np.array([cells[cell] for cell in filled]), np.ones(len(filled))
+    axes = []
+    for axis, target in enumerate(targets):
+        places = {name: i for i, name in enumerate(dict.fromkeys(cell[axis] for cell in filled))}
+        axes.append((np.array([places[cell[axis]] for cell in filled], dtype=np.int64), np.array([target.get(name, 0.0) for name in places])))
+    for _ in range(ROUNDS if filled else 0):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            sums: dict[str, float] = defaultdict(float)
-            for cell, factor in factors.items():
-                sums[cell[axis]] += factor * cells[cell]
-            total = sum(target.get(name, 0) for name, x in sums.items() if x > 0) or 1.0
-            scale = {name: target.get(name, 0) / total / x if x > 0 else 0.0 for name, x in sums.items()}
-            worst = max([worst, *(abs(scale[name] * sum(sums.values()) - 1) for name in scale if target.get(name))])
-            factors = {cell: factor * scale[cell[axis]] for cell, factor in factors.items()}
+        for place, target in axes:
+            sums = np.bincount(place, factors * tokens, len(target))
+            total = target[sums > 0].sum() or 1.0
+            scale = np.divide(target / total, sums, out=np.zeros(len(sums)), where=sums > 0)
+            worst = max(worst, np.abs(scale * sums.sum() - 1)[target > 0].max(initial=0.0))
+            factors = factors * scale[place]
         if worst < TOLERANCE:
             break
-    return factors
+    return dict(zip(filled, factors.tolist()))
 
 
 def sample_to_targets(docs: DataFrame, keep: list[str], fraction: float = 0.5,
@@ -67,8 +66,8 @@ def sample_to_targets(docs: DataFrame, keep: list[str], fraction: float = 0.5,
     Takes ``doc_id, text, source, lang``. Returns the sampled rows: the columns ``keep``, ``stratum_source,
     stratum_lang, stratum_topic``, ``n_tokens`` (words) and ``probability``, with which the row was kept.
     ``targets`` maps, for each of the three marginals, strata to shares; by default each
-    stratum's own share is tempered. Sources and languages beyond the 50 largest share the stratum ``(other)``, where
-    nulls count as a value ``(none)``. Documents without words never add to a share and have the
+    stratum's own share is tempered. Each source and language is a stratum of its own; nulls are one named ``(none)``.
+    Documents without words never add to a share and have the
     probability of their cell, or ``fraction`` where it has no words. No cell has a probability over one: where
     a target asks for more tokens than there are, all of them stay and the share falls short.
     The choice depends on ``doc_id``, text and ``seed`` only, so repeated rows stay or go together.
@@ -78,19 +77,12 @@ def sample_to_targets(docs: DataFrame, keep: list[str], fraction: float = 0.5,
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         F.struct(F.lit(0).alias("_"), *(F.col(f"`{x}`") for x in keep if x not in new)).alias("kept"),
-        F.coalesce(F.col("source").cast("string"), F.lit("(none)")).alias("source"),
-        F.coalesce(F.col("lang").cast("string"), F.lit("(none)")).alias("lang"), topic(text).alias("topic"),
+        F.coalesce(F.col("source").cast("string"), F.lit("(none)")).alias(names[0]),
+        F.coalesce(F.col("lang").cast("string"), F.lit("(none)")).alias(names[1]), topic(text).alias(names[2]),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_tokens"),
         (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / (1 << 30)).alias("chance"))
-    counted = cut_lineage(rows.groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("n")), "cells")
-    largest = {}
-    for name in ("source", "lang"):
-        top = counted.groupBy(name).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), name).limit(STRATA).collect()
-        largest[name] = [x[0] for x in top]
-    stratum = lambda name: F.when(F.col(name).isin(largest[name]), F.col(name)).otherwise(F.lit(OTHER))
-    strata = {names[0]: stratum("source"), names[1]: stratum("lang"), names[2]: F.col("topic")}
-    rows, counted = rows.withColumns(strata), counted.withColumns(strata)
-    cells = {tuple(x[name] for name in names): float(x["n"]) for x in counted.groupBy(*names).agg(F.sum("n").alias("n")).collect()}
+    counted = rows.groupBy(*names).agg(F.sum("n_tokens").alias("n")).collect()
+    cells = {tuple(x[name] for name in names): float(x["n"]) for x in counted}
     if targets is None:
         targets = []
         for axis in range(len(names)):
@@ -102,15 +94,16 @@ def sample_to_targets(docs: DataFrame, keep: list[str], fraction: float = 0.5,
     table = docs.sparkSession.createDataFrame(
         [(*cell, float(probabilities.get(cell, fraction))) for cell in cells], [*names, "probability"]
     ) if cells else docs.sparkSession.createDataFrame([], ", ".join(f"{x} string" for x in names) + ", probability double")
-    chosen = rows.join(F.broadcast(table), names).where("chance < probability")
+    chosen = rows.join(table, names).where("chance < probability")
     return chosen.select(*(F.col(f"kept.`{x}`") for x in keep if x not in new), *new)
 
 
 def scaled(cells: dict[tuple, float], factors: dict[tuple, float], fraction: float) -> dict[tuple, float]:
     """Probabilities in proportion to the factors, one at most, that keep ``fraction`` of all tokens where they can."""
     wanted, low, high = fraction * sum(cells.values()), 0.0, 1.0
-    kept = lambda scale: sum(cells[cell] * min(1.0, scale * x) for cell, x in factors.items())
-    reach = sum(cells[cell] for cell, x in factors.items() if x > 0)
+    tokens, factor = np.array([cells[cell] for cell in factors]), np.array(list(factors.values()))
+    kept = lambda scale: float((tokens * np.minimum(1.0, scale * factor)).sum())
+    reach = float(tokens[factor > 0].sum())
     while kept(high) < min(wanted, reach) * (1 - 1e-9) and high < 1e30:
         high *= 2
     for _ in range(200):

@@ -205,6 +205,16 @@ def test_raking_meets_all_marginals(docs, no_docs):
     assert sample_to_targets(no_docs, ["doc_id"]).count() == 0
 
 
+def test_each_of_many_sources_meets_its_target(spark):
+    rows = [(i, f"{i} " + "word " * 99, "en", f"s{i % 80}" if i < 4000 else "large") for i in range(12000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    lifted = {x["stratum_source"]: x["probability"] for x in sample_to_targets(docs, []).collect()}
+    assert len(lifted) == 81 and min(lifted[f"s{i}"] for i in range(80)) > 2 * lifted["large"]
+    targets = [{f"s{i}": 1 / 80 for i in range(80)}, {"en": 1.0}, {"short prose": 0.5, "prose": 0.5}]
+    found = {x["stratum_source"] for x in sample_to_targets(docs, [], 0.2, targets).collect()}
+    assert found == {f"s{i}" for i in range(80)}
+
+
 def test_tokenizer_rules_judge_odd_rows(docs, no_docs):
     found = {x["doc_id"]: x for x in judge_fertility(docs, ["doc_id", "n_words"]).collect()}
     repeated = next(x[0] for x in made_up_texts() if x[1] and x[1].startswith("x x"))
