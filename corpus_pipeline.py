@@ -17,7 +17,7 @@ from roadpulse.llm.near_duplicates import near_duplicate_components
 from roadpulse.llm.quality import score_quality, train_quality
 from roadpulse.llm.queries import GOOD_QUALITY, contaminated
 from roadpulse.llm.secrets import find_secrets, labelled_strings, redacted, train_ratios
-from roadpulse.session import checkpoint_dir, output_root
+from roadpulse.session import checkpoint_dir, cut_lineage, output_root, written
 from roadpulse.sources.tables import raw
 
 
@@ -28,13 +28,19 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, the one with the smallest id.
+    """Keeps one row of each group of near copies: one with the smallest id, or with a null id if no other has one.
 
-    Documents with a null id are kept; of rows that repeat both id and text, one is kept.
+    Rows are told apart by a key of their own, so ids may be null or repeat. Rows without words are all kept.
     """
-    groups = near_duplicate_components(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents", compression="zstd")
+    groups = near_duplicate_components(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    repeated = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = cut_lineage(groups.join(repeated, "component_id"), "near-copies").join(rows.select("row_key", "doc_id"), "row_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    kept = first.select(F.col("first.row_key").alias("row_key"))
+    copies = members.select("row_key").join(kept, "row_key", "left_anti")
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
     return written(df, label)
 
 
-def written(df: DataFrame, label: str = "step") -> DataFrame:
+def written(df: DataFrame, label: str = "step", compression: str | None = None) -> DataFrame:
     """Write ``df`` as a table in shared storage and return a frame reading it back.
 
     For loops of many rounds: a checkpoint keeps what Spark knows about the values of its columns, and
@@ -102,7 +102,7 @@ def written(df: DataFrame, label: str = "step") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark) or output_root(spark)}/_lineage/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
