@@ -5,9 +5,12 @@ Each function takes a session and the folder that holds ``documents.parquet`` an
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.alignment import align_tokenizers
 from roadpulse.llm.decontamination import covered, find_benchmark_text
 from roadpulse.llm.fertility import judge_fertility
 from roadpulse.llm.html_text import extract_main_text
@@ -107,3 +110,10 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words repeat an earlier passage, and a digest of the others."""
     kept = remove_repeated_passages(raw(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how two public tokenizers cut up its text, where they agree, and how common its linked ids are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(raw(spark, data_dir, "documents"), ["doc_id"],
+                            os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
