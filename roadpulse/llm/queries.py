@@ -20,6 +20,7 @@ from roadpulse.llm.near_duplicates import near_duplicate_components
 from roadpulse.llm.passages import remove_repeated_passages
 from roadpulse.llm.quality import score_quality, train_quality
 from roadpulse.llm.secrets import RANDOM, find_secrets, labelled_strings, train_ratios
+from roadpulse.llm.toxicity import score_toxicity, train_toxicity
 from roadpulse.llm.url_filter import judge_urls
 from roadpulse.sources.tables import raw
 
@@ -28,6 +29,9 @@ CONTAMINATED_PART = 20
 # Score from which on a document counts as good.
 GOOD_QUALITY = 0.3
 FOLDS = 5
+# Score from which on a document counts as toxic, and folds of its held-out measurement.
+TOXIC = 0.7
+TOXICITY_FOLDS = 3
 URL_RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -37,9 +41,9 @@ URL_RULES = [
 ]
 
 
-def fold(doc_id: str) -> Column:
-    """A stable fifth of the documents for held-out measurements."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
+def fold(doc_id: str, folds: int = FOLDS) -> Column:
+    """A stable part of the documents, a fifth by default, for held-out measurements."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
 def contaminated() -> Column:
@@ -117,3 +121,11 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     return align_tokenizers(raw(spark, data_dir, "documents"), ["doc_id"],
                             os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely its text is toxic, by a classifier that never saw the held-out third."""
+    docs, labels = raw(spark, data_dir, "documents"), raw(spark, data_dir, "labels")
+    part = fold("doc_id", TOXICITY_FOLDS)
+    return score_toxicity(docs, train_toxicity(docs, labels.where(part != 1)), ["doc_id"]).select(
+        "doc_id", F.coalesce(part == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
