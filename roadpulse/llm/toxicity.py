@@ -28,7 +28,7 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 # N-grams of fewer labelled texts keep a zero vector.
 LEAST_TEXTS = 4
-TURNS, STEPS, BATCH, RATE = 4, 600, 64, 0.3
+TURNS, STEPS, BATCH, RATE = 4, 1000, 64, 0.5
 # Keeps the steps of seldom n-grams small.
 DAMPING = 0.1
 # An n-gram's share of toxic texts counts as seen in so many more texts of the usual share.

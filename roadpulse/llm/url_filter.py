@@ -58,39 +58,50 @@ def passes(bloom: np.ndarray, keys: np.ndarray, level: int) -> np.ndarray:
     return found
 
 
-def build_filter(keys: DataFrame, level: int) -> np.ndarray | None:
-    """A filter of the distinct ``key`` hashes; None if there are none. Each task fills a copy of its own."""
-    count = keys.count()
-    size = -(-count * BITS_PER_KEY // 8) + 8
+def build_filters(keys: DataFrame, level: int) -> dict[str, np.ndarray]:
+    """One filter for each ``list`` of distinct ``key`` hashes. Bits are set by word of 64, so that Spark merges them before they come together."""
+    sizes = {row["list"]: -(-row["count"] * BITS_PER_KEY // 64) + 1 for row in keys.groupBy("list").count().collect()}
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(8 * size, dtype=bool)
         for batch in batches:
-            for slot in slots(batch.column("key").to_numpy(), level, 8 * size):
-                bits[slot] = True
-        if bits.any():
-            yield pa.record_batch({"bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    bloom = np.zeros(size, dtype=np.uint8)
-    for row in keys.mapInArrow(fill, "bits binary").toLocalIterator():
-        bloom |= np.frombuffer(row[0], dtype=np.uint8)
-    return bloom if count else None
-
-
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[np.ndarray]:
-    """Filters that tell listed from other keys, for every key of ``universe``. Both have distinct ``key`` hashes."""
-    inside, outside = listed, cut_lineage(universe.join(listed, "key", "left_anti"), "other-keys")
-    cascade: list[np.ndarray] = []
-    while (bloom := build_filter(inside, len(cascade))) is not None:
-        level = len(cascade)
-        cascade.append(bloom)
-
-        def let_through(batches: Iterator[pa.RecordBatch], bloom=bloom, level=level) -> Iterator[pa.RecordBatch]:
+            lists, hashes = np.array(batch.column("list").to_pylist()), batch.column("key").to_numpy()
+            for name, size in sizes.items():
+                for slot in slots(hashes[lists == name], level, 64 * size):
+                    yield pa.record_batch({"list": pa.array([name] * len(slot), pa.string()), "word": pa.array((slot // np.uint64(64)).astype(np.int64)),
+                                           "bits": pa.array((np.uint64(1) << (slot % np.uint64(64))).view(np.int64))})
+
+    blooms = {name: np.zeros(size, dtype=np.int64) for name, size in sizes.items()}
+    if blooms:
+        words = keys.mapInArrow(fill, "list string, word long, bits long").groupBy("list", "word").agg(F.bit_or("bits").alias("bits")).toPandas()
+        for name, found in words.groupby("list"):
+            blooms[name][found["word"]] = found["bits"]
+    return {name: bloom.view(np.uint8) for name, bloom in blooms.items()}
+
+
+def build_cascades(listed: DataFrame, universe: DataFrame) -> dict[str, list[np.ndarray]]:
+    """For each ``list`` of ``listed``: filters that tell its ``key`` hashes from all others of ``universe``. All rows are distinct."""
+    names = sorted(row["list"] for row in listed.select("list").distinct().collect())
+    cascades: dict[str, list[np.ndarray]] = {name: [] for name in names}
+    inside, outside = listed, universe.select(F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("list"), "key")
+    level = 0
+    while blooms := build_filters(inside, level):
+        for name, bloom in blooms.items():
+            cascades[name].append(bloom)
+
+        def let_through(batches: Iterator[pa.RecordBatch], blooms=blooms, level=level) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(passes(bloom, batch.column("key").to_numpy(), level)))
+                lists, hashes = np.array(batch.column("list").to_pylist()), batch.column("key").to_numpy()
+                stays = np.zeros(len(hashes), dtype=bool)
+                for name, bloom in blooms.items():
+                    stays[lists == name] = passes(bloom, hashes[lists == name], level)
+                yield batch.filter(pa.array(stays))
 
-        inside, outside = cut_lineage(outside.mapInArrow(let_through, "key long"), "let-through"), inside
-    return cascade
+        left = outside.mapInArrow(let_through, "list string, key long")
+        if level == 0:
+            left = left.join(listed, ["list", "key"], "left_anti")
+        inside, outside = cut_lineage(left, "let-through"), inside
+        level += 1
+    return cascades
 
 
 def is_listed(cascade: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
@@ -120,8 +131,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], keep: list[s
     rows = rows.withColumn("hashes", F.transform("keys", lambda x: F.xxhash64(x)))
     universe = rows.select(F.explode("hashes").alias("key")).distinct()
     table = spark.createDataFrame(rules or [], "verdict string, host string, path string").withColumn("key", F.xxhash64(F.concat("host", "path")))
-    cascades = spark.sparkContext.broadcast({
-        verdict: build_cascade(table.where(F.col("verdict") == verdict).select("key").distinct(), universe) for verdict in ("allow", "block")})
+    listed = table.select(F.col("verdict").alias("list"), "key").distinct()
+    cascades = spark.sparkContext.broadcast({"allow": [], "block": []} | build_cascades(listed, universe))
     schema = rows.select("kept", "host", "path", "keys", F.lit(0).alias("place"), F.lit("").alias("verdict")).schema
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
