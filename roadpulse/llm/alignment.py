@@ -24,9 +24,12 @@ from roadpulse.llm.vocabularies import ByteVocabulary, PieceVocabulary
 from roadpulse.session import written
 
 # Texts are aligned in batches of so many bytes; a longer text is a batch of its own.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 # Rows whose id pairs are looked up together hold about so many bytes of text.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 4 << 20
+
+# Two ids in one number; enough for two vocabularies of 65,536 tokens.
+PAIR = np.dtype(np.uint32)
 
 MEASURES = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary, block long"
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -78,7 +81,7 @@ class Aligner:
         a, b = (token_frame([x[i] for x in encoded], self.lengths[i], offsets) for i in (0, 1))
         pairs = overlaps(a, b)
         linked = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("end_a")
-        codes = (linked["token_a"] * len(self.lengths[1]) + linked["token_b"]).to_numpy(dtype=np.int64)
+        codes = (linked["token_a"] * len(self.lengths[1]) + linked["token_b"]).to_numpy(dtype=PAIR)
         bounds = np.searchsorted(linked["doc"], np.arange(len(texts) + 1))
         digests = self._digests(a, b, linked["end_a"].to_numpy(), len(texts))
         groups = np.diff(bounds)
@@ -116,8 +119,8 @@ def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         links, blocks = batch.column("links").to_pylist(), batch.column("block").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
         for low, high in zip(cuts, cuts[1:]):
-            pairs, counts = np.unique(np.frombuffer(b"".join(links[low:high]), dtype=np.int64), return_counts=True)
-            yield pa.record_batch({"block": pa.array(np.full(len(pairs), blocks[low] if high > low else 0)), "pair": pa.array(pairs), "n": pa.array(counts)})
+            pairs, counts = np.unique(np.frombuffer(b"".join(links[low:high]), dtype=PAIR), return_counts=True)
+            yield pa.record_batch({"block": pa.array(np.full(len(pairs), blocks[low] if high > low else 0)), "pair": pa.array(pairs.astype(np.int64)), "n": pa.array(counts)})
 
 
 def align_tokenizers(docs: DataFrame, keep: list[str], byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
@@ -133,7 +136,11 @@ def align_tokenizers(docs: DataFrame, keep: list[str], byte_vocabulary: str, pie
     """
     spark = docs.sparkSession
     with open(byte_vocabulary, encoding="utf-8") as a, open(piece_vocabulary, "rb") as b:
-        files = spark.sparkContext.broadcast((a.read(), b.read()))
+        contents = a.read(), b.read()
+    size_a, size_b = ByteVocabulary(contents[0]).tokens.size, PieceVocabulary(contents[1]).tokens.size
+    if size_a * size_b > 2**32:
+        raise ValueError(f"vocabularies of {size_a} and {size_b} tokens are too large to be aligned")
+    files = spark.sparkContext.broadcast(contents)
     keep = [name for name in keep if name not in StructType.fromDDL(COUNTS).names]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *(F.col(f"`{x}`") for x in keep)).alias("kept"),
                        F.col("text").cast("string").cast("binary").alias("text"))
@@ -152,7 +159,6 @@ def align_tokenizers(docs: DataFrame, keep: list[str], byte_vocabulary: str, pie
                 yield pa.RecordBatch.from_arrays([batch.column("kept")[low:high], *(pa.array(new[x.name], x.type) for x in list(made)[1:])], schema=made)
 
     aligned = written(rows.mapInArrow(align, schema), "aligned-texts", compression="zstd")
-    size_b = PieceVocabulary(files.value[1]).tokens.size
     found = aligned.select("block", "links").mapInArrow(_distinct_pairs, "block long, pair long, n long")
     found = written(found.groupBy("block", "pair").agg(F.sum("n").alias("n")), "linked-pairs")
     counts = found.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("token_b", F.col("pair") % size_b)
@@ -167,8 +173,8 @@ def align_tokenizers(docs: DataFrame, keep: list[str], byte_vocabulary: str, pie
         answers = answers.sort_by("pair")
         pairs, count, best = (answers.column(x).to_numpy() for x in ("pair", "count", "best"))
         links = texts.column("links").to_pylist()
-        at = np.searchsorted(pairs, np.frombuffer(b"".join(links), dtype=np.int64))
-        ends = np.cumsum([0, *(len(x) // 8 for x in links)])
+        at = np.searchsorted(pairs, np.frombuffer(b"".join(links), dtype=PAIR))
+        ends = np.cumsum([0, *(len(x) // PAIR.itemsize for x in links)])
         sums = {"count_sum": count, "n_best": best.astype(np.int64)}
         new = {name: np.diff(np.concatenate([[0], np.cumsum(values[at])])[ends]) for name, values in sums.items()} | {"n_links": np.diff(ends)}
         return pa.table([texts.column("kept"), *(pa.array(new[x], pa.int64()) if x in new else texts.column(x) for x in names)], names=out.names)
