@@ -161,8 +161,8 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Graph forecasters ----------------------------------------------------------------
 
-def _series_x(spark, data_dir) -> DataFrame:
-    return stage(spark, data_dir, "node_series_neighbourhood", lambda: graphnet.neighbourhood_series(
+def _node_blocks(spark, data_dir) -> DataFrame:
+    return stage(spark, data_dir, "node_blocks", lambda: graphnet.node_blocks(
         node_series(spark, data_dir), normalised_adjacency(spark, data_dir)))
 
 
@@ -173,7 +173,7 @@ def _cutoff_us(spark, data_dir) -> int:
 
 def graph_forecaster_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the graph forecaster; save weights, optimiser state, config and loss history."""
-    state, history = graphnet.train_graph_forecaster(_series_x(spark, data_dir), _cutoff_us(spark, data_dir))
+    state, history = graphnet.train_graph_forecaster(_node_blocks(spark, data_dir), _cutoff_us(spark, data_dir))
     hist = spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, val_mae double, "
                                           "learning_rate double")
     weights = spark.createDataFrame(graphnet.state_to_rows(state), "name string, shape array<int>, values array<double>")
@@ -194,7 +194,7 @@ def graph_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-minute congestion per node and minute from the saved graph forecaster."""
     state = _graph_state(spark, data_dir)
     return stage(spark, data_dir, "graph_scores", lambda: graphnet.score_graph_forecaster(
-        _series_x(spark, data_dir), state), version=_saved(spark, data_dir, "graph_weights"))
+        _node_blocks(spark, data_dir), state), version=_saved(spark, data_dir, "graph_weights"))
 
 
 def graph_convolution(spark: SparkSession, data_dir: str) -> DataFrame:
