@@ -288,6 +288,16 @@ COST_UNITS = 10**9
 MINUTE_UNITS = 10**12
 
 
+def priced_streets(edges: DataFrame) -> tuple[DataFrame, Weigh]:
+    """Streets in both directions, and the whole-number cost of one from the scores at its ends."""
+    longest = edges.agg(F.max("length_km")).first()[0]
+
+    def weigh(a: tuple, b: tuple, length: float) -> int:
+        return math.floor(cost_expr(a[0], b[0], a[1], b[1], length, longest) * COST_UNITS + 0.5)
+
+    return directed(edges.withColumnRenamed("length_km", "value"), "value"), weigh
+
+
 def least_cost_paths(routable: DataFrame, edges: DataFrame, nodes: DataFrame, scores: ScoreLookup,
                      cell_nodes: int = CELL_NODES) -> DataFrame:
     """Cheapest path per request at its snapshot (``routable``: request_id,
@@ -300,12 +310,7 @@ def least_cost_paths(routable: DataFrame, edges: DataFrame, nodes: DataFrame, sc
     """
     searches = routable.select("snapshot_minute", F.col("origin_node").alias("origin"),
                                F.col("destination_node").alias("destination")).distinct()
-    longest = edges.agg(F.max("length_km")).first()[0]
-
-    def weigh(a: tuple, b: tuple, length: float) -> int:
-        return math.floor(cost_expr(a[0], b[0], a[1], b[1], length, longest) * COST_UNITS + 0.5)
-
-    arcs = directed(edges.withColumnRenamed("length_km", "value"), "value")
+    arcs, weigh = priced_streets(edges)
     found = least_cost_labels(searches, arcs, nodes, weigh, scores, cell_nodes=cell_nodes)
     found = cut_lineage(found, "paths_found")
     legs = found.select("snapshot_minute", "origin", "destination",

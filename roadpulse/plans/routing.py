@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import graph, routing
+from roadpulse.operators import alternatives, graph, routing
 from roadpulse.plans.common import load, stage, table_dir
 from roadpulse.plans.congestion import network_congestion
 from roadpulse.plans.feeds import segment_rows
@@ -127,6 +127,13 @@ def route_suggestions(spark: SparkSession, data_dir: str, forecast: ForecastScor
     return out
 
 
+def route_alternatives(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The three cheapest loopless paths of each routable request, to choose between."""
+    return alternatives.route_alternatives(
+        _routable(spark, data_dir), _edges(spark, data_dir), edge_free_flow_speeds(spark, data_dir),
+        load(spark, data_dir, "road_nodes"), _lookup(spark, data_dir, None), k)
+
+
 def travel_time_isochrones(spark: SparkSession, data_dir: str, max_minutes: float = 10.0) -> DataFrame:
     """Nodes within a free-flow travel-time budget of each requested origin."""
     origins = (request_resolution(spark, data_dir).where(F.col("status") == "ok")

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators import graph, path_search, routing
+from roadpulse.operators import alternatives, graph, path_search, routing
 from roadpulse.plans import routing as routing_jobs
 from tests.conftest import data_dir
 
@@ -139,6 +139,50 @@ def test_equally_cheap_paths_go_to_fewer_hops_then_smaller_ids(spark):
         assert {r["destination"]: r["path"] for r in found.collect()} == {5: [1, 2, 5], 8: [1, 8]}
 
 
+def all_ways(adj, o, d):
+    """Every loopless way as (units, hops, path)."""
+    out, stack = [], [(0, [o])]
+    while stack:
+        units, path = stack.pop()
+        if path[-1] == d:
+            out.append((units, len(path) - 1, path))
+            continue
+        stack += [(units + w, [*path, n]) for n, w in adj.get(path[-1], []) if n not in path]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("cell_nodes, even", [(5, False), (1000, True)])
+def test_alternatives_equal_brute_force(spark, cell_nodes, even):
+    """Where streets are ``even``, all cost the same and most ranks are ties."""
+    nodes, links = grid(spark, n=4, seed=3)
+    streets = graph.road_graph_edges(links, nodes).cache()
+    fused = spark.createDataFrame([(T0, 0.4, 1)], "minute timestamp, congestion_index double, incident_count long")
+    if even:
+        streets, nodes = streets.withColumn("length_km", F.lit(0.1)), nodes.withColumn("node_factor", F.lit(1.0))
+    trips = [(1, 16), (4, 13), (6, 7), (2, 99), (1, 16)]
+    routable = spark.createDataFrame([(i, T0, o, d) for i, (o, d) in enumerate(trips)],
+                                     "request_id long, snapshot_minute timestamp, origin_node long, destination_node long")
+    lookup = routing.observed_scores(nodes, fused)
+    scores = lookup(nodes.select(F.lit(T0).alias("snapshot_minute"), "node_id"))
+    speeds = streets.select("node_a", "node_b", F.lit(30.0).alias("free_flow_kmh"))
+    adj = {}
+    for r in routing.edge_costs(streets, scores).collect():
+        w = int(math.floor(r["cost"] * 1e9 + 0.5))
+        adj.setdefault(r["node_a"], []).append((r["node_b"], w))
+        adj.setdefault(r["node_b"], []).append((r["node_a"], w))
+    rows = alternatives.route_alternatives(routable, streets, speeds, nodes, lookup, 3, cell_nodes).collect()
+    first = {r["request_id"]: r for r in routing.least_cost_paths(routable, streets, nodes, lookup, cell_nodes).collect()}
+    for i, (o, d) in enumerate(trips):
+        got = sorted((r["rank"], r["hops"], r["path_ids"]) for r in rows if r["request_id"] == i)
+        want = all_ways(adj, o, d)[:3]
+        assert got == [(rank, hops, path) for rank, (_, hops, path) in enumerate(want, 1)]
+        for r in rows:
+            if r["request_id"] == i:
+                assert math.isclose(r["cost"], want[r["rank"] - 1][0] / 1e9, abs_tol=1e-7) and r["travel_time_mins"] > 0
+                if r["rank"] == 1:
+                    assert (r["path_ids"], r["cost"]) == (first[i]["path_ids"], first[i]["cost"])
+
+
 @pytest.mark.parametrize("cell_nodes", [9, 1000])
 def test_isochrones_equal_brute_force(spark, cell_nodes):
     nodes, links = grid(spark, n=5, seed=9)
