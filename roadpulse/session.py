@@ -18,6 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.roadpulse.output.dir"
 
+# Stream state (deduplication ids, window partials, tracks) lives in RocksDB on executor disks rather than in executor
+# memory, and a micro-batch adds only its changes to the checkpoint.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str = "roadpulse", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -33,10 +40,7 @@ def build_session(app_name: str = "roadpulse", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
-        # Stream state (deduplication ids, window partials) lives in RocksDB on
-        # executor disks rather than in executor memory.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        **DISK_STATE,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -53,6 +57,12 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """For streams whose state grows with the number of keys; sessions from elsewhere may keep it in memory."""
+    for key, value in DISK_STATE.items():
+        spark.conf.set(key, value)
+
+
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
