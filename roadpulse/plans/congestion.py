@@ -11,8 +11,9 @@ from roadpulse.operators.clean import (
 )
 from roadpulse.plans.common import load, stage
 from roadpulse.plans.feeds import (
-    camera_file_rows, current_events, segment_rows, sensor_readings, weather_readings,
+    camera_file_rows, camera_payload_readings, current_events, segment_rows, sensor_readings, weather_readings,
 )
+from roadpulse.sources.camera import load_camera_files
 
 
 def camera_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +83,15 @@ def sensor_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.sensor_minutes(sensor_clean(spark, data_dir))
 
 
-def _build_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def pushed_network_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fused per-minute table with the readings that cameras push in place of the landed files."""
+    pushed = load_camera_files(camera_payload_readings(spark, data_dir).withColumnRenamed("payload_id", "seq"))
+    return stage(spark, data_dir, "pushed_network_congestion", lambda: _build_network(spark, data_dir, clean_camera(pushed)))
+
+
+def _build_network(spark: SparkSession, data_dir: str, cameras: DataFrame | None = None) -> DataFrame:
     return fusion.fuse_congestion(
-        fusion.camera_minutes(camera_clean(spark, data_dir)),
+        fusion.camera_minutes(cameras or camera_clean(spark, data_dir)),
         fusion.sensor_minutes(sensor_clean(spark, data_dir)),
         fusion.weather_minutes(weather_clean(spark, data_dir)),
         fusion.gps_minutes(segment_flow_clean(spark, data_dir)))

@@ -12,9 +12,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import evaluation, features, graphnet, models
+from roadpulse.operators import evaluation, features, graphnet, models, outlook
 from roadpulse.plans.common import stage, table_dir
-from roadpulse.plans.congestion import network_congestion, node_congestion
+from roadpulse.plans.congestion import network_congestion, node_congestion, pushed_network_congestion
 from roadpulse.plans.routing import ForecastScores, node_congestion_scores, normalised_adjacency, route_suggestions
 from roadpulse.operators.routing import penalty
 from roadpulse.functions.columns import clip, round_even
@@ -90,6 +90,23 @@ def congestion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         model, features.congestion_features(network_congestion(spark, data_dir), codes)), version=_saved(spark, data_dir, "boosted"))
 
 
+def live_congestion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the readings that cameras push with the model and category codes saved for the landed files."""
+    model = _boosted_model(spark, data_dir)
+    codes = spark.read.parquet(_saved(spark, data_dir, "boosted_categories"))
+    return models.score_boosted(model, features.congestion_features(pushed_network_congestion(spark, data_dir), codes))
+
+
+def congestion_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network congestion 5, 15, 30 and 60 minutes after every minute; saves a model for each."""
+    table, split = congestion_feature_table(spark, data_dir), chronological_split(spark, data_dir)
+    fitted = {}
+    for horizon in outlook.HORIZONS_MIN:
+        fitted[horizon] = outlook.fit_outlook(table, split, horizon)
+        _save(spark, data_dir, f"outlook_{horizon}", fitted[horizon].write().save)
+    return outlook.congestion_outlook(table, split, fitted)
+
+
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most important features of the saved boosted model."""
     return models.top_features(_boosted_model(spark, data_dir), spark)

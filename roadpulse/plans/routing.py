@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import alternatives, graph, routing
+from roadpulse.operators import alternatives, graph, routing, trips
 from roadpulse.plans.common import load, stage, table_dir
 from roadpulse.plans.congestion import network_congestion
 from roadpulse.plans.feeds import segment_rows
@@ -134,6 +134,23 @@ def route_alternatives(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
         load(spark, data_dir, "road_nodes"), _lookup(spark, data_dir, None), k)
 
 
+def road_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested trips over each road by direction, hour of day, purpose and mode."""
+    return trips.road_demand(least_cost_paths(spark, data_dir), load(spark, data_dir, "route_requests"), load(spark, data_dir, "trip_details"))
+
+
+def departure_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each traveller should leave, within their departure window, to be on the way for the least time."""
+    return trips.departure_advice(
+        request_resolution(spark, data_dir).where(F.col("status") == "ok"), load(spark, data_dir, "trip_details"), network_congestion(spark, data_dir),
+        _edges(spark, data_dir), edge_free_flow_speeds(spark, data_dir), load(spark, data_dir, "road_nodes"), _lookup(spark, data_dir, None))
+
+
+def corridor_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed travel times along the named corridors by hour of day."""
+    return trips.corridor_travel_times(load(spark, data_dir, "corridors"), segment_rows(spark, data_dir))
+
+
 def travel_time_isochrones(spark: SparkSession, data_dir: str, max_minutes: float = 10.0) -> DataFrame:
     """Nodes within a free-flow travel-time budget of each requested origin."""
     origins = (request_resolution(spark, data_dir).where(F.col("status") == "ok")
