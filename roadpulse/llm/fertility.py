@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -27,6 +28,9 @@ LEAST_WIDTH = 0.2
 LEAST_REACH = 0.05
 LEAST_WORDS = 50
 
+# The encoder backtracks through white space and gives up within much longer runs, so these are encoded in pieces.
+LONG_SPACE = re.compile(r"(\s{80000})")
+
 NEW_COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
                "chars_per_token double, broken_share double, token_entropy double")
 SYMBOL_BYTES = np.isin(np.arange(256), list(b"#*$%&|<>")).astype(np.int64)
@@ -80,7 +84,8 @@ def measure_texts(docs: DataFrame, keep: list[str], vocabulary: str | None = Non
             text = text or b""
             of_bytes = np.bincount(np.frombuffer(text, dtype=np.uint8), minlength=256)
             whole = text.decode("utf-8", "replace")
-            tokens = np.array(made["encoding"].encode_ordinary(whole), dtype=np.int64)
+            pieces = LONG_SPACE.split(whole) if len(whole) >= 80_000 else [whole]
+            tokens = np.concatenate([made["encoding"].encode_to_numpy(piece, disallowed_special=()) for piece in pieces]).astype(np.int64)
             share = np.unique(tokens, return_counts=True)[1] / max(1, len(tokens))
             rows.append((int(of_bytes @ CHARACTER_BYTES), int(of_bytes @ SYMBOL_BYTES), repeated_lines(text), len(tokens), *((
                 len(whole) / len(tokens), made["broken"][tokens].mean(),

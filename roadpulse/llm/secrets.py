@@ -68,8 +68,10 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
         F.transform(ordinary, lambda x: F.struct(x.alias("value"), F.lit(False).alias("random"))))).alias("x")).select("x.*")
 
 
-def transition(value: Column, at: Column) -> Column:
-    return F.ascii(F.substr(value, at, F.lit(1))) * ALPHABET + F.ascii(F.substr(value, at + 1, F.lit(1)))
+def transitions(value: Column) -> Column:
+    """A number for each two neighbouring characters. The value is cut up once, as reaching into a string starts at its first character."""
+    codes = F.transform(F.split(value, ""), F.ascii)
+    return F.zip_with(F.slice(codes, F.lit(1), F.length(value) - 1), F.slice(codes, F.lit(2), F.length(value) - 1), lambda a, b: a * ALPHABET + b)
 
 
 def train_ratios(labelled: DataFrame) -> list[float]:
@@ -79,8 +81,7 @@ def train_ratios(labelled: DataFrame) -> list[float]:
     Transitions are smoothed by one count each, so no samples mean ratios of zero.
     """
     usable = labelled.where(r"value rlike '^[\\x00-\\x7F]{2,}$' and random is not null")
-    steps = usable.select("random", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("value") - 1), lambda i: transition(F.col("value"), i))).alias("step"))
+    steps = usable.select("random", F.explode(transitions(F.col("value"))).alias("step"))
     counts = {(x["random"], x["step"]): x["count"] for x in steps.groupBy("random", "step").count().collect()}
     model = {}
     for label in (True, False):
@@ -103,8 +104,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], keep: list[str]) -> DataF
     found, text = with_matches(docs, keep), F.col("whole")
     spans = [placed(text, PATTERNS[kind], F.col(kind), kind, i) for i, kind in enumerate(PATTERNS)]
     spans[0] = F.filter(spans[0], lambda x: F.length(F.regexp_extract(x["value"], PATTERNS["assign"], 2)) >= ASSIGNED_CHARS)
-    ratio = lambda x: F.aggregate(
-        F.sequence(F.lit(1), F.length(x) - 1), F.lit(0.0), lambda sum_, i: sum_ + F.get(table, transition(x, i)))
+    ratio = lambda x: F.aggregate(transitions(x), F.lit(0.0), lambda total, step: total + F.get(table, step))
     likely = F.exists("identifiers", lambda x: ratio(x) > THRESHOLD * (F.length(x) - 1))
     found = found.select("kept", "whole", F.concat(*spans).alias("base"), F.when(likely, F.col("identifiers")).otherwise(
         F.array().cast("array<string>")).alias("identifiers"))
