@@ -2,7 +2,7 @@
 
 A vocabulary needs more, shorter and more broken tokens for text unlike what it was made from. Three
 measures of each text (characters per token, the share of tokens that hold no whole character, and how evenly
-its different tokens are used) are compared with bands around what is usual for the text's language.
+its different tokens are used) are compared with fixed bands for the text's language.
 """
 
 from __future__ import annotations
@@ -10,22 +10,25 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.hashing import chunks, hash_words, mix, ngrams, room
 from roadpulse.llm.texts import from_texts
-from roadpulse.session import cut_lineage
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEASURES = ["chars_per_token", "broken_share", "token_entropy"]
-# A band reaches this many times the middle half's width beyond it, and at least a fifth of the median or 0.05.
-BAND_WIDTHS = 4.0
-LEAST_WIDTH = 0.2
-LEAST_REACH = 0.05
+# Least and greatest usual values of the measures under the default vocabulary. Prose in the four languages has 2.1 to 4.9
+# characters a token, at most 0.03 broken tokens and an entropy of 0.7 to 0.97; words of random letters have 1.7 characters a token.
+PROSE = {"chars_per_token": (2.0, 7.0), "broken_share": (0.0, 0.05), "token_entropy": (0.6, 1.0)}
+BANDS = {"de": PROSE, "en": PROSE, "es": PROSE, "fr": PROSE}
+# Other scripts may take several tokens for a character.
+OTHER_LANGUAGES = {"chars_per_token": (0.3, 12.0), "broken_share": (0.0, 0.9), "token_entropy": (0.5, 1.0)}
 LEAST_WORDS = 50
 
 # The encoder backtracks through white space and gives up within much longer runs, so these are encoded in pieces.
@@ -97,24 +100,24 @@ def measure_texts(docs: DataFrame, keep: list[str], vocabulary: str | None = Non
     return from_texts(docs, compute, NEW_COLUMNS, keep)
 
 
-def judge_fertility(docs: DataFrame, keep: list[str], vocabulary: str | None = None) -> DataFrame:
+def in_band(band: dict[str, tuple[float, float]]) -> Column:
+    return reduce(and_, (F.col(name).between(*limits) for name, limits in band.items()))
+
+
+def judge_fertility(docs: DataFrame, keep: list[str], vocabulary: str | None = None,
+                    bands: dict[str, dict[str, tuple[float, float]]] = BANDS) -> DataFrame:
     """Which texts pass the rules: adds ``base_failed`` and ``kept`` to the measures of each row.
 
     Takes ``text`` and ``lang``. A text fails outright with under 50 words, or if over half its words stand in repeated
-    three-word windows. Of the others, those outside a band of their language are not kept. A null ``lang`` is a language of
-    its own. Columns of ``docs`` with the names of new ones are replaced.
+    three-word windows. Of the others, those outside the band of their language are not kept. ``bands`` has the limits of
+    each measure by language and belongs to a vocabulary; languages it doesn't name, and a null ``lang``, have a wide band.
+    Verdicts don't depend on other rows. Columns of ``docs`` with the names of new ones are replaced.
     """
     new = ["base_failed", "kept", "band_lang"]
-    measured = measure_texts(docs.withColumn("band_lang", F.coalesce(F.col("lang").cast("string"), F.lit(""))),
+    measured = measure_texts(docs.withColumn("band_lang", F.lower(F.col("lang").cast("string"))),
                              [*(x for x in keep if x not in new), "band_lang"], vocabulary)
-    measured = cut_lineage(measured.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (
-        100 * F.col("n_repeat_words") > 50 * F.col("n_words"))), "text-measures")
-    quarters = measured.where("not base_failed").groupBy("band_lang").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"band_{name}") for name in MEASURES))
-    inside = F.lit(True)
-    for name in MEASURES:
-        low, middle, high = (F.col(f"band_{name}")[i] for i in range(3))
-        reach = F.greatest(BAND_WIDTHS * (high - low), LEAST_WIDTH * middle, F.lit(LEAST_REACH))
-        inside = inside & F.col(name).between(low - reach, high + reach)
-    return (measured.join(quarters, "band_lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-            .drop("band_lang", *(f"band_{name}" for name in MEASURES)))
+    usual = in_band(OTHER_LANGUAGES)
+    for lang, band in bands.items():
+        usual = F.when(F.col("band_lang") == lang, in_band(band)).otherwise(usual)
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(usual, F.lit(False))).drop("band_lang")

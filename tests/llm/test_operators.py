@@ -25,6 +25,7 @@ from roadpulse.llm.passages import remove_repeated_passages
 from roadpulse.llm.quality import score_quality, train_quality
 from roadpulse.llm.secrets import find_secrets, labelled_strings, redacted, train_ratios
 from roadpulse.llm.url_filter import judge_urls
+from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 
@@ -223,6 +224,43 @@ def test_tokenizer_rules_judge_odd_rows(docs, no_docs):
     assert judge_fertility(no_docs, ["doc_id"]).count() == 0
 
 
+def test_tokenizer_rules_reject_junk_at_any_share(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    junk = lambda: " ".join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(120))  # made up: random letters
+    common = ("the people of this town have often said that their old bridge should be closed while workers look for damage and "
+              "children walk home from school along another road which takes them past many shops before evening comes").split()
+    prose = lambda: " ".join(rng.choices(common, k=120))
+    for bad in (2, 35):
+        rows = [(i, junk() if i < bad else prose(), "en", "clash") for i in range(100)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, kept string")
+        assert {x["doc_id"] for x in judge_fertility(docs, ["doc_id", "kept"]).where("not kept").collect()} == set(range(bad))
+
+
+LONG = " ".join(["Long sentence of an article."] * 5)
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="layout has-sidebar"><article><p>{LONG}</p></article></div>', [LONG]),
+    (f"<article><p>{LONG}</p></article><p>a</p><p>b</p><p>c</p><p>d</p><article><p>{LONG}</p></article>", [LONG, *"abcd", LONG]),
+    (f"<div title=it's><p title=\"5\" tall\">{LONG}</p></div>", [LONG]),
+    (f"<p>{LONG}</p><ul>{'<li>item</li>' * 8}</ul><p>{LONG}</p><p>{LONG}</p>", [LONG, *["item"] * 8, LONG, LONG]),
+    (f"<form><article><h1>Head</h1><p>{LONG}</p></article></form>", ["Head", LONG]),
+    (f"<div><h1>Head</h1><p>by me</p><div><p>{LONG}</p></div></div><div>Copyright</div>", ["Head", "by me", LONG]),
+    (f"<p>{LONG}</p><p><a href=/>{LONG}</a></p>", [LONG]),
+    ("<nav>Home</nav><p>Few words</p>", ["Few words"]),
+])
+def test_main_text_of_odd_markup(page, text):
+    assert main_text(page).split("\n") == text
+
+
+def test_main_text_is_the_same_without_article_tags(spark):
+    for row in spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet").where("html is not null").collect():
+        text = main_text(row["html"])
+        assert text and text == main_text(row["html"].replace("<article", "<div").replace("</article", "</div"))
+        assert text == main_text(row["html"].replace("<article>", "").replace("</article>", ""))
+
+
 def test_main_text_without_boilerplate(spark):
     article = "<p>" + "Long sentence of an article. " * 5 + "</p>"
     page = ("<html><head><title>T</title></head><body class='has-sidebar'><nav><a href='/'>Home</a></nav><div class=\"cookie-notice\">We use cookies"
