@@ -368,10 +368,11 @@ def route_travel_time(legs: DataFrame) -> DataFrame:
 
 
 def route_report(requests: DataFrame, resolved: DataFrame, snapshots: DataFrame, paths: DataFrame,
-                 legs: DataFrame, travel: DataFrame, nodes: DataFrame, source: str = "observed") -> DataFrame:
+                 legs: DataFrame, travel: DataFrame, nodes: DataFrame, blended: DataFrame | None = None) -> DataFrame:
     """The answer per request: path names and coordinates, per-leg details and totals.
 
-    ``source`` names where the congestion scores come from.
+    ``blended`` is the table of node scores that the paths were searched by, if these aren't the observed ones; its ``source``
+    tells which nodes have a forecast. A snapshot without any forecast counts as observed.
     """
     per_leg = legs.select(
         "request_id", "leg",
@@ -399,7 +400,10 @@ def route_report(requests: DataFrame, resolved: DataFrame, snapshots: DataFrame,
     base = base.join(snapshots.select("request_id", "snapshot_minute"), "request_id", "left")
     base = base.join(paths.select("request_id", "path_ids", F.col("status").alias("_pstatus")), "request_id", "left")
     base = base.join(stop_arrays, "request_id", "left").join(leg_arrays, "request_id", "left")
-    base = base.join(travel, "request_id", "left")
+    base = base.join(travel, "request_id", "left").withColumn("_source", F.lit("observed"))
+    if blended is not None:
+        forecast = blended.where("source = 'ensemble'").select("snapshot_minute", F.col("source").alias("_forecast")).distinct()
+        base = base.join(forecast, "snapshot_minute", "left").withColumn("_source", F.coalesce("_forecast", "_source"))
     status = F.when(F.col("_rstatus") != "ok", F.col("_rstatus")).otherwise(F.coalesce(F.col("_pstatus"), F.lit("no_path")))
     ok = status == "ok"
     total = F.aggregate(F.col("segment_distances_km"), F.lit(0.0), lambda a, x: a + x)
@@ -409,7 +413,7 @@ def route_report(requests: DataFrame, resolved: DataFrame, snapshots: DataFrame,
     return base.select(
         "request_id", "origin", "destination", status.alias("status"),
         F.when(ok, F.col("snapshot_minute")).alias("snapshot_minute"),
-        F.when(ok, F.lit(source)).alias("congestion_source"),
+        F.when(ok, F.col("_source")).alias("congestion_source"),
         F.when(ok, F.col("path")).alias("path"), F.when(ok, F.col("path_ids")).alias("path_ids"),
         F.when(ok, F.col("coordinates")).alias("coordinates"),
         F.when(ok, F.col("congestion_per_segment")).alias("congestion_per_segment"),

@@ -247,9 +247,11 @@ def ensemble_node_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_route_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every route request by forecast congestion blended with the observed one."""
-    scores = ensemble_node_scores(spark, data_dir)
-    return route_suggestions(spark, data_dir, ForecastScores(scores, _saved(spark, data_dir, "graph_weights")))
+    """Answer every route request by forecast congestion blended with the observed one, and keep the scores used as a table."""
+    blended = ensemble_node_scores(spark, data_dir)
+    version = _saved(spark, data_dir, "graph_weights")
+    scores = stage(spark, data_dir, "ensemble_node_scores", lambda: blended, version=version)
+    return route_suggestions(spark, data_dir, ForecastScores(scores, version))
 
 
 # Evaluation ----------------------------------------------------------------------

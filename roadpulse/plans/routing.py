@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import alternatives, graph, routing, trips
+from roadpulse.operators import alternatives, closures, graph, routing, trips
 from roadpulse.plans.common import load, stage, table_dir
 from roadpulse.plans.congestion import network_congestion
-from roadpulse.plans.feeds import segment_rows
+from roadpulse.plans.feeds import current_events, segment_rows
 from roadpulse.session import publish_version
 
 
@@ -114,16 +114,14 @@ def route_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_suggestions(spark: SparkSession, data_dir: str, forecast: ForecastScores | None = None) -> DataFrame:
     """Answer every route request and write the answers as JSON records."""
-    source = "ensemble" if forecast else "observed"
-
     def build():
         legs = _legs(spark, data_dir, forecast)
         return routing.route_report(
             load(spark, data_dir, "route_requests"), request_resolution(spark, data_dir),
             nearest_snapshot(spark, data_dir), least_cost_paths(spark, data_dir, forecast), legs,
-            routing.route_travel_time(legs), load(spark, data_dir, "road_nodes"), source)
+            routing.route_travel_time(legs), load(spark, data_dir, "road_nodes"), forecast.table if forecast else None)
     out = stage(spark, data_dir, "route_suggestions", build, version=forecast.version if forecast else "")
-    publish_version(spark, table_dir(spark, data_dir, f"route_suggestions_json/{source}"), out.write.json)
+    publish_version(spark, table_dir(spark, data_dir, f"route_suggestions_json/{'ensemble' if forecast else 'observed'}"), out.write.json)
     return out
 
 
@@ -134,6 +132,13 @@ def route_alternatives(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
         load(spark, data_dir, "road_nodes"), _lookup(spark, data_dir, None), k)
 
 
+def event_closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detours of requested trips around junctions that planned events close, and whom a closure cuts off."""
+    return closures.closure_detours(
+        least_cost_paths(spark, data_dir), _routable(spark, data_dir), current_events(spark, data_dir), _edges(spark, data_dir),
+        edge_free_flow_speeds(spark, data_dir), load(spark, data_dir, "road_nodes"), _lookup(spark, data_dir, None))
+
+
 def road_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested trips over each road by direction, hour of day, purpose and mode."""
     return trips.road_demand(least_cost_paths(spark, data_dir), load(spark, data_dir, "route_requests"), load(spark, data_dir, "trip_details"))

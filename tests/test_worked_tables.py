@@ -141,6 +141,10 @@ def test_route_answer_on_a_worked_graph(spark):
     # 1 km at 18 km/h and 2 km at the slowest speed of 5 km/h.
     assert (found["travel_time_mins"], found["total_distance_km"], found["overall_congestion"]) == (27.3, 3.0, 0.55)
     assert (island["status"], island["path"], unknown["status"]) == ("no_path", None, "unknown_origin")
+    for source in ("ensemble", "observed"):
+        blended = scores.withColumn("source", F.when(F.col("node_id") == 4, source).otherwise("observed"))
+        answers = routing.route_report(requests, resolved, snapshots, paths, legs, routing.route_travel_time(legs), nodes, blended)
+        assert {r["request_id"]: r["congestion_source"] for r in answers.collect()} == {1: source, 2: None, 3: None}
 
 
 def test_components_of_a_long_chain(spark):
