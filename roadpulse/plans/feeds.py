@@ -152,7 +152,7 @@ def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("sensor_id").alias("device_id"), F.lit("sensor").alias("source"), "timestamp",
         F.col("msg_id").alias("tiebreak"), F.col("speed_kmh").alias("speed"),
         F.col("flow_veh_per_hr").cast("double").alias("volume"))
-    return audits.merge_device_state(cams.unionByName(sens), table_dir(spark, data_dir, "device_state"))
+    return audits.merge_device_state(cams.unionByName(sens), table_dir(spark, data_dir, "device_latest_state"))
 
 
 def publish_topics(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
