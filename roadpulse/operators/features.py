@@ -26,6 +26,13 @@ FEATURES = [
     "rain_x_vehicles", "temp_x_hour", "segment_hash",
 ]
 TARGET = "congestion_score"
+# Columns of the fused table that a city may lack; their features then take the values of empty cells.
+OPTIONAL = {
+    "total_vehicles": "long", "avg_speed_camera": "double", "avg_speed_sensor": "double", "avg_occupancy": "double",
+    "sensor_flow_veh_hr": "double", "incident_count": "long", "flow_rate_veh_hr": "double", "active_tracks": "long",
+    "weather_severity": "double", "weather_category": "string", "rainfall": "double", "humidity": "double",
+    "wind_speed": "double", "temperature": "double",
+}
 WARMUP_ROWS = 12
 SEGMENT_HASH = 75.0
 
@@ -38,8 +45,12 @@ def category_codes(fused: DataFrame) -> DataFrame:
 
 
 def congestion_features(fused: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """The 36 features and target per minute of the fused network table."""
-    df = fused.where(F.col("congestion_index").isNotNull())
+    """The 36 features and target per minute of the fused network table.
+
+    Empty cells count as 0, and as 30 km/h where no speed is known. So do all columns of ``OPTIONAL`` that ``fused`` lacks.
+    """
+    df = fused.where(F.col("congestion_index").isNotNull()).withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in OPTIONAL.items() if name not in fused.columns})
     if codes is None:
         codes = category_codes(df)
     df = df.join(F.broadcast(codes), "weather_category", "left")
