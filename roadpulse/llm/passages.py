@@ -1,10 +1,9 @@
-"""Removal of passages that a corpus repeats, by a suffix tree that is never held whole.
+"""Removal of passages that a corpus repeats.
 
-A suffix begins at each word of each text. Suffixes that agree on 20 words or more meet below a deep inner node
-of their tree; all but the first of them repeat a passage. The tree is cut up by prefixes. Each suffix is first filed under
-a ten-word sequence near its start (always the same one for the same 20 words), and where that
-occurs only once, no deep node can lie below and its suffixes are dropped. The others are divided by the hash of their
-first 20 words into groups that fit in memory, one or more per task, where the places below each node are compared.
+Two windows of 20 words are the same passage if their hashes are equal; no suffixes are sorted and no tree is built. Each window
+is first filed under a ten-word sequence near its start (always the same one for the same 20 words). Where that occurs only once, the
+window can't repeat and is dropped. The others are divided by the hash of their 20 words into groups that fit in
+memory, one or more per task, where all but the first place of each passage are marked.
 """
 
 from __future__ import annotations
