@@ -284,7 +284,7 @@ def leg_costs(legs: DataFrame, edges: DataFrame, scores: ScoreLookup) -> DataFra
 # Paths
 
 # Searches add up whole numbers, so sums don't depend on their order.
-COST_UNITS = 10**9
+COST_UNITS = 10**12
 MINUTE_UNITS = 10**12
 
 
@@ -304,7 +304,8 @@ def least_cost_paths(routable: DataFrame, edges: DataFrame, nodes: DataFrame, sc
     snapshot_minute, origin_node, destination_node).
 
     Searches run once per distinct (snapshot, origin, destination) and
-    requests join back to them. Costs equal within 1e-9 go to fewer hops, then
+    requests join back to them. Legs are priced to 1e-12, so sums of long paths are
+    good to 1e-9. Equal costs go to fewer hops, then
     to the smaller node ids. Path costs are summed in path order from the
     costs of the legs used.
     """

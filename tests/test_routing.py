@@ -114,7 +114,7 @@ def test_paths_equal_brute_force(spark, cell_nodes):
                                      "request_id long, snapshot_minute timestamp, origin_node long, destination_node long")
     adj = {}
     for r in costs.collect():
-        w = int(math.floor(r["cost"] * 1e9 + 0.5))
+        w = int(math.floor(r["cost"] * 1e12 + 0.5))
         adj.setdefault(r["snapshot_minute"], {}).setdefault(r["node_a"], []).append((r["node_b"], w))
         adj[r["snapshot_minute"]].setdefault(r["node_b"], []).append((r["node_a"], w))
     lookup = routing.observed_scores(nodes, fused) if cell_nodes < 25 else routing.stored_scores(scores)
@@ -126,7 +126,7 @@ def test_paths_equal_brute_force(spark, cell_nodes):
             assert got["status"] == "no_path" and got["path_ids"] == [] and got["cost"] is None
             continue
         assert got["status"] == "ok" and got["path_ids"] == want[2] and got["hops"] == want[1]
-        assert math.isclose(got["cost"], want[0] / 1e9, abs_tol=1e-6)
+        assert math.isclose(got["cost"], want[0] / 1e12, abs_tol=1e-9)
 
 
 def test_equally_cheap_paths_go_to_fewer_hops_then_smaller_ids(spark):
@@ -167,7 +167,7 @@ def test_alternatives_equal_brute_force(spark, cell_nodes, even):
     speeds = streets.select("node_a", "node_b", F.lit(30.0).alias("free_flow_kmh"))
     adj = {}
     for r in routing.edge_costs(streets, scores).collect():
-        w = int(math.floor(r["cost"] * 1e9 + 0.5))
+        w = int(math.floor(r["cost"] * 1e12 + 0.5))
         adj.setdefault(r["node_a"], []).append((r["node_b"], w))
         adj.setdefault(r["node_b"], []).append((r["node_a"], w))
     rows = alternatives.route_alternatives(routable, streets, speeds, nodes, lookup, 3, cell_nodes).collect()
@@ -178,7 +178,7 @@ def test_alternatives_equal_brute_force(spark, cell_nodes, even):
         assert got == [(rank, hops, path) for rank, (_, hops, path) in enumerate(want, 1)]
         for r in rows:
             if r["request_id"] == i:
-                assert math.isclose(r["cost"], want[r["rank"] - 1][0] / 1e9, abs_tol=1e-7) and r["travel_time_mins"] > 0
+                assert math.isclose(r["cost"], want[r["rank"] - 1][0] / 1e12, abs_tol=1e-9) and r["travel_time_mins"] > 0
                 if r["rank"] == 1:
                     assert (r["path_ids"], r["cost"]) == (first[i]["path_ids"], first[i]["cost"])
 
