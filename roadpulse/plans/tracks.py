@@ -37,6 +37,11 @@ def stalled_vehicle_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.stalled_vehicles(track_step_rows(spark, data_dir))
 
 
+def turning_movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per camera and quarter hour by the sides of the picture where they came in and went out."""
+    return tracks.turning_movements(tracked_vehicles(spark, data_dir))
+
+
 def camera_flow_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counting-line crossings and hourly flow per camera and minute."""
     return tracks.flow_rate_per_minute(track_step_rows(spark, data_dir))

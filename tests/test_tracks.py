@@ -141,3 +141,13 @@ def test_track_linking_matches_brute_force(spark):
     want = {r[0]: root(r[0]) for r in boxes}
     assert got == want
     assert any(v != k for k, v in want.items())
+
+
+def test_turning_movements_count_each_track_once(spark):
+    rows = [(1, "C", 0, 1, 2, 0.9, 5.0, 300.0), (2, "C", 25, 1, 7, 0.9, 600.0, 300.0), (3, "C", 50, 1, 7, 0.9, 640.0, 730.0),  # left to bottom, a truck
+            (4, "C", 25, 2, 7, 0.9, 10.0, 10.0), (5, "C", 125, 2, 2, 0.9, 1270.0, 400.0),  # a corner and a tie of classes
+            (6, "C", 100, 3, 2, 0.9, 0.0, 400.0), (7, "C", 300, 3, 2, 0.9, 1279.0, 400.0),
+            (8, "C", 22500, 4, 2, 0.9, 0.0, 400.0), (9, "C", 22525, 4, 2, 0.9, 1.0, 400.0), (10, "C", 9, 5, 2, 0.9, 1.0, 1.0)]
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in tracks.turning_movements(tracks.vehicle_detections(boxes(spark, rows))).collect()}
+    later = T0 + dt.timedelta(minutes=15)
+    assert found == {("C", T0, "left", "bottom", "truck"): (1, 2.0), ("C", T0, "left", "right", "car"): (2, 6.0), ("C", later, "left", "left", "car"): (1, 1.0)}
