@@ -7,6 +7,7 @@ import heapq
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,3 +239,20 @@ def test_knn_free_flow_matches_brute_force(spark):
         want = sum(r[2] for r in near) / len(near)
         g = got[(e["node_a"], e["node_b"])]
         assert g["source"] == "flow" and abs(g["free_flow_kmh"] - want) <= 0.05 + 1e-9
+
+
+def test_scores_worked_out_in_tasks_equal_the_table(spark):
+    """Also where a score is a half of a thousandth, or only binary noise keeps it from being one."""
+    nodes = spark.createDataFrame([(i, 0.5 + i / 1000) for i in range(900)], "node_id long, node_factor double").coalesce(1)
+    rows = [(0.5, 0), (0.35, 1), (0.9, 5), (None, None), (1.7, 2), (-0.2, 1), (0.8455, 1)]
+    fused = spark.createDataFrame([(T0 + dt.timedelta(minutes=i), *row) for i, row in enumerate(rows)],
+                                  "minute timestamp, congestion_index double, incident_count long")
+    snapshots = fused.select(F.col("minute").alias("snapshot_minute"))
+    observed = routing.observed_scores(nodes, fused)
+    factors = sorted((r["node"], r["factor"]) for r in observed.factors().collect())
+    got = {}
+    for r in observed.states().collect():
+        scores, penalties = observed.at_nodes(np.array([factor for _, factor in factors]), r["congestion"], r["incidents"])
+        got |= {(r["snapshot_minute"], node): (s, p) for (node, _), s, p in zip(factors, scores.tolist(), penalties.tolist())}
+    table = routing.node_scores(snapshots, nodes, fused)
+    assert got == {(r["snapshot_minute"], r["node_id"]): (r["score"], r["penalty"]) for r in table.collect()}
