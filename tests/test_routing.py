@@ -256,3 +256,11 @@ def test_scores_worked_out_in_tasks_equal_the_table(spark):
         got |= {(r["snapshot_minute"], node): (s, p) for (node, _), s, p in zip(factors, scores.tolist(), penalties.tolist())}
     table = routing.node_scores(snapshots, nodes, fused)
     assert got == {(r["snapshot_minute"], r["node_id"]): (r["score"], r["penalty"]) for r in table.collect()}
+
+
+def test_score_tables_are_shared_out_over_tasks(spark):
+    """Nodes come in one small file, but their product with the snapshots isn't left to one task."""
+    nodes = spark.range(100).select(F.col("id").alias("node_id"), F.lit(1.0).alias("node_factor")).coalesce(1)
+    fused = spark.createDataFrame([(T0, 0.4, 1)], "minute timestamp, congestion_index double, incident_count long")
+    table = routing.node_scores(fused.select(F.col("minute").alias("snapshot_minute")), nodes, fused)
+    assert table.select(F.spark_partition_id()).distinct().count() > 1
