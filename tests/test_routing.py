@@ -264,3 +264,14 @@ def test_score_tables_are_shared_out_over_tasks(spark):
     fused = spark.createDataFrame([(T0, 0.4, 1)], "minute timestamp, congestion_index double, incident_count long")
     table = routing.node_scores(fused.select(F.col("minute").alias("snapshot_minute")), nodes, fused)
     assert table.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_observed_edge_costs_equal_those_from_a_score_table(spark):
+    nodes, links = grid(spark, n=5, seed=7)
+    edges = graph.road_graph_edges(links, nodes)
+    fused = spark.createDataFrame([(T0, 0.35, 0), (T0 + dt.timedelta(minutes=1), 0.9, 3)],
+                                  "minute timestamp, congestion_index double, incident_count long")
+    snapshots = fused.select(F.col("minute").alias("snapshot_minute"))
+    cost = lambda table: {(r["snapshot_minute"], r["node_a"], r["node_b"]): r["cost"] for r in table.collect()}
+    observed = cost(routing.edge_costs(edges, routing.observed_scores(nodes, fused), snapshots))
+    assert len(observed) == 2 * edges.count() and observed == cost(routing.edge_costs(edges, routing.node_scores(snapshots, nodes, fused)))
