@@ -8,6 +8,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,43 @@ def test_paths_equal_brute_force(spark, cell_nodes):
         assert math.isclose(got["cost"], want[0] / 1e12, abs_tol=1e-9)
 
 
+def test_landmarks_keep_searches_near_their_way():
+    """On a grid whose streets cost 10 to 12, guided searches find the same ways but visit less than a third of the nodes."""
+    size, rng = 40, random.Random(4)
+    ends = [[i + step for step, fits in ((-size, i >= size), (-1, i % size), (1, i % size < size - 1), (size, i < size * (size - 1))) if fits] for i in range(size**2)]
+    town = path_search.Town.of(pd.DataFrame({"node": range(size**2), "ends": [np.array(x) for x in ends], "values": [np.ones(len(x)) for x in ends], "outside": True}))
+    costs = np.array([rng.randint(10, 12) for _ in town.end])
+    landmarks = path_search.landmark_costs(town, costs, 0, 16)
+    visited = {True: 0, False: 0}
+    for _ in range(20):
+        origin, destination = rng.randrange(size**2), rng.randrange(size**2)
+        found = {}
+        for guided in visited:
+            rests = path_search.least_rests(landmarks, origin, destination) if guided else None
+            labels = list(path_search.follow([(0, 0, (origin,))], town, costs, rests, destination, path_search.NO_LIMIT))
+            visited[guided] += len(labels)
+            found[guided] = labels[-1]
+        assert found[True] == found[False] and found[True][0] == destination
+    assert visited[True] < visited[False] / 3
+
+
+def test_many_searches_equal_brute_force(spark, monkeypatch):
+    """Streets may cost another amount in each direction, and many ways are equally cheap."""
+    monkeypatch.setattr(path_search, "BATCH_SEARCHES", 30)
+    nodes, links = grid(spark, n=6, seed=5)
+    rng, adj = random.Random(2), {}
+    for r in links.collect():
+        for a, b in ((r["src_node"], r["dst_node"]), (r["dst_node"], r["src_node"])):
+            adj.setdefault(a, []).append((b, rng.randint(1, 3)))
+    arcs = spark.createDataFrame([(a, b, w) for a, ways in adj.items() for b, w in ways], "src long, dst long, value long")
+    asked = [(minute, o, d) for minute in range(4) for o in range(1, 37) for d in (1, 8, 36) if o != d]
+    sources = spark.createDataFrame(asked, "snapshot_minute int, origin long, destination long")
+    found = path_search.least_cost_labels(sources, arcs, nodes, lambda a, b, value: int(value)).collect()
+    got = {(r["snapshot_minute"], r["origin"], r["destination"]): (r["units"], r["hops"], r["path"]) for r in found}
+    want = {(minute, o, d): brute_dijkstra(adj, o, d) for minute, o, d in asked}
+    assert got == {search: way for search, way in want.items() if way}
+
+
 def test_equally_cheap_paths_go_to_fewer_hops_then_smaller_ids(spark):
     """Streets 1-2-5 and 1-3-5 cost the same, as do 1-6-7-8 and 1-8."""
     nodes = spark.createDataFrame([(i, 47.0 + i % 3, 8.0 + i) for i in range(1, 9)], "node_id long, latitude double, longitude double")
