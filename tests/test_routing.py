@@ -313,3 +313,21 @@ def test_observed_edge_costs_equal_those_from_a_score_table(spark):
     cost = lambda table: {(r["snapshot_minute"], r["node_a"], r["node_b"]): r["cost"] for r in table.collect()}
     observed = cost(routing.edge_costs(edges, routing.observed_scores(nodes, fused), snapshots))
     assert len(observed) == 2 * edges.count() and observed == cost(routing.edge_costs(edges, routing.node_scores(snapshots, nodes, fused)))
+
+
+def test_legs_are_priced_without_gathering_their_ends(spark):
+    """Observed scores follow from the node and the minute, so no table of the nodes that legs come by is looked up."""
+    class InPlace(routing.ObservedScores):
+        def __call__(self, pairs):
+            raise AssertionError("looked up")
+
+    nodes, links = grid(spark, n=4, seed=7)
+    edges = graph.road_graph_edges(links, nodes)
+    fused = spark.createDataFrame([(T0, 0.35, 0), (T0 + dt.timedelta(minutes=1), 0.9, 3)],
+                                  "minute timestamp, congestion_index double, incident_count long")
+    snapshots = fused.select(F.col("minute").alias("snapshot_minute"))
+    legs = snapshots.crossJoin(edges.select("node_a", "node_b"))
+    cost = lambda table: {(r["snapshot_minute"], r["node_a"], r["node_b"]): r["cost"] for r in table.collect()}
+    priced = cost(routing.leg_costs(legs, edges, InPlace(nodes, fused)))
+    table = routing.node_scores(snapshots, nodes, fused)
+    assert priced == cost(routing.edge_costs(edges, table)) == cost(routing.leg_costs(legs, edges, routing.stored_scores(table)))
