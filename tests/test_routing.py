@@ -168,6 +168,19 @@ def test_many_searches_equal_brute_force(spark, monkeypatch):
     assert got == {search: way for search, way in want.items() if way}
 
 
+def test_searches_end_once_rivals_are_cheaper(spark):
+    """Node 1 is ten away from node 4, and node 3 is one away."""
+    nodes = spark.createDataFrame([(i, 47.0, 8.0 + i) for i in range(1, 5)], "node_id long, latitude double, longitude double")
+    arcs = spark.createDataFrame([(1, 2, 5), (2, 4, 5), (3, 4, 1)], "src long, dst long, value long")
+    rows = [(0, 1, 4, 7, 0, 99), (0, 3, 4, 7, 5, 99), (0, 2, 4, 8, 0, 4), (0, 1, 4, 9, 0, 10)]
+    sources = spark.createDataFrame(rows, "snapshot_minute int, origin long, destination long, trip_origin long, spent long, worth long")
+    for cell_nodes in (2, 100):
+        for wanted, trips in ((1, [(7, 3, 1), (9, 1, 10)]), (2, [(7, 1, 10), (7, 3, 1), (9, 1, 10)])):
+            found = path_search.least_cost_labels(sources, arcs, nodes, lambda a, b, value: int(value), cell_nodes=cell_nodes, wanted=wanted).collect()
+            got = sorted((r["trip_origin"], r["origin"], r["units"]) for r in found)
+            assert got == trips if cell_nodes == 100 else set(got) >= set(trips)
+
+
 def test_equally_cheap_paths_go_to_fewer_hops_then_smaller_ids(spark):
     """Streets 1-2-5 and 1-3-5 cost the same, as do 1-6-7-8 and 1-8."""
     nodes = spark.createDataFrame([(i, 47.0 + i % 3, 8.0 + i) for i in range(1, 9)], "node_id long, latitude double, longitude double")
