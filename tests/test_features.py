@@ -95,6 +95,22 @@ def test_node_series_fills_gaps_and_windows_follow_it(spark):
     assert windows == {(node, at(i)): ([s[0]] * 2 + s)[i:i + 3] for node, s in ((1, one), (2, two)) for i in range(4)}
 
 
+def test_windows_look_back_beyond_their_span(spark, monkeypatch):
+    """Spans of four steps: no window sees more than its span and what leads up to it, and all have their earlier steps."""
+    monkeypatch.setattr(features, "SPAN_STEPS", 4)
+    series = spark.createDataFrame([(node, at(i), [float(100 * node + i)], float(100 * node + i)) for node in (1, 2) for i in range(11)],
+                                   "node_id long, minute timestamp, features array<double>, target double").cache()
+    assert max(r["count"] for r in features.in_spans(series, 3).groupBy("node_id", "span").count().collect()) == 7
+    value = lambda node, i: [float(100 * node + max(i, 0))]
+    steps = [(node, i) for node in (1, 2) for i in range(11)]
+    samples = {(r["node_id"], r["target_minute"]): (r["inputs"], r["target"]) for r in features.sequence_windows(series, 3).collect()}
+    assert samples == {(node, at(i)): ([value(node, i - k) for k in (3, 2, 1)], value(node, i)[0]) for node, i in steps if i >= 3}
+    windows = {(r["node_id"], r["minute"]): r["window"] for r in features.inference_windows(series, 3).collect()}
+    assert windows == {(node, at(i)): [value(node, i - k) for k in (2, 1, 0)] for node, i in steps}
+    last = sorted(map(tuple, features.last_values(series).collect()))
+    assert last == [(node, at(i), value(node, i)[0], value(node, i - 1)[0]) for node, i in steps if i]
+
+
 def test_minute_rollups(spark):
     camera = spark.createDataFrame([(at(0.2), 5, None, True, 2, 60.0, 30.0, 0.2), (at(0.4), None, 3, True, None, None, None, 0.4), (at(1), None, None, None, None, None, None, None)],
                                    "timestamp timestamp, total_vehicles long, incident_count long, incident_flag boolean, active_tracks long, "
